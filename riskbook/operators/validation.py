@@ -72,7 +72,7 @@ def discrimination(rows: DataFrame, group_cols: list[str], places: int | None =
     agg = pts.groupBy(*group_cols).agg(
         F.first("P").alias("P"), F.first("N").alias("N"),
         F.sum(F.col("neg").cast("double") * (F.col("cum_pos") - F.lit(0.5) * F.col("pos"))).alias("__a"),
-        F.max(F.col("cum_pos") / F.col("P") - F.col("cum_neg") / F.col("N")).alias("__ks"))
+        F.max(F.try_divide(F.col("cum_pos"), F.col("P")) - F.try_divide(F.col("cum_neg"), F.col("N"))).alias("__ks"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     auc = F.when(ok, F.col("__a") / (F.col("P").cast("double") * F.col("N").cast("double")))
     ks = F.when(ok, F.greatest(F.col("__ks"), F.lit(0.0)))
