@@ -37,16 +37,24 @@ class FitResult:
 
 
 def partition_sums(df: DataFrame, fold, size: int) -> np.ndarray:
-    """Σ over all rows of ``fold(pandas batch) -> vector of length size``."""
+    """Σ over all rows of ``fold(pandas batch) -> vector of length size``.
+
+    Each task folds its rows into one vector; the vectors are exploded into
+    (position, value) pairs and summed by position, so the reduction is an
+    ordinary partial-then-final aggregate whatever the number of tasks, and
+    only ``size`` numbers reach the driver.
+    """
     def run(batches):
         acc = np.zeros(size)
         for pdf in batches:
             if len(pdf):
                 acc += fold(pdf)
-        yield pd.DataFrame({"stats": [acc.tolist()]})
-    parts = df.mapInPandas(run, "stats array<double>")
-    row = parts.agg(*[F.sum(F.col("stats")[i]).alias(f"s{i}") for i in range(size)]).collect()[0]
-    return np.array([row[f"s{i}"] or 0.0 for i in range(size)], dtype=float)
+        yield pd.DataFrame({"pos": np.arange(size, dtype=np.int32), "value": acc})
+    parts = df.mapInPandas(run, "pos int, value double")
+    out = np.zeros(size)
+    for r in parts.groupBy("pos").agg(F.sum("value").alias("value")).collect():
+        out[r["pos"]] = r["value"] or 0.0
+    return out
 
 
 def _design(pdf: pd.DataFrame, inputs: list[str]) -> np.ndarray:
@@ -130,6 +138,66 @@ def fit_beta_regression(df: DataFrame, inputs: list[str], y_col: str, max_iter:
         data.unpersist()
 
 
+def logistic_stats(pdf: pd.DataFrame, inputs: list[str], y_col: str, w_col: str,
+                   b: np.ndarray) -> np.ndarray:
+    """Weighted log-loss, its gradient and Hessian at b (b[0] is the intercept)."""
+    X = _design(pdf, inputs)
+    y = pdf[y_col].to_numpy(dtype=float)
+    w = pdf[w_col].to_numpy(dtype=float)
+    z = X @ b
+    # ln(1 + e^z) − y·z is the log-loss of one row, written to stay finite for large |z|.
+    loss = np.sum(w * (np.logaddexp(0.0, z) - y * z))
+    p = 1.0 / (1.0 + np.exp(-z))
+    grad = X.T @ (w * (p - y))
+    hess = (X.T * (w * p * (1.0 - p))) @ X
+    return np.concatenate([[loss], grad, hess.ravel()])
+
+
+def fit_logistic(df: DataFrame, inputs: list[str], y_col: str, w_col: str, l2: float = 1.0,
+                 max_iter: int = 100) -> FitResult:
+    """Minimise Σ w·logloss + (l2/2)·‖b‖² (intercept unpenalised) by Newton's method.
+
+    The objective is strictly convex, so each Newton step (with halving when
+    it would not decrease the objective) moves to the unique minimum in a few
+    passes over the data; each pass is one Spark job.
+    """
+    data = df.select(*inputs, y_col, w_col).persist(StorageLevel.MEMORY_AND_DISK)
+    k = len(inputs) + 1
+    penalty = np.full(k, float(l2))
+    penalty[0] = 0.0
+
+    def evaluate(b):
+        s = partition_sums(data, lambda pdf: logistic_stats(pdf, inputs, y_col, w_col, b), 1 + k + k * k)
+        f = s[0] + 0.5 * float(np.sum(penalty * b * b))
+        return f, s[1:1 + k] + penalty * b, s[1 + k:].reshape(k, k) + np.diag(penalty)
+
+    try:
+        b = np.zeros(k)
+        f, g, H = evaluate(b)
+        converged, it = False, 0
+        for it in range(1, max_iter + 1):
+            try:
+                step = -np.linalg.solve(H, g)
+            except np.linalg.LinAlgError:
+                step = -np.linalg.lstsq(H, g, rcond=None)[0]
+            scale = 1.0
+            while True:
+                cand = b + scale * step
+                f_c, g_c, H_c = evaluate(cand)
+                if np.isfinite(f_c) and f_c <= f + 1e-12 * abs(f):
+                    break
+                scale /= 2.0
+                if scale < 1e-10:
+                    break
+            b, f, g, H = cand, f_c, g_c, H_c
+            if np.max(np.abs(scale * step)) < 1e-10 * (1 + np.max(np.abs(b))):
+                converged = bool(np.all(np.isfinite(b)))
+                break
+        return FitResult(["intercept", *inputs], b, converged, it, -float(f))
+    finally:
+        data.unpersist()
+
+
 def fit_least_squares(df: DataFrame, inputs: list[str], y_col: str) -> FitResult:
     """Ordinary least squares with an intercept; the minimum-norm solution if inputs are collinear."""
     p = len(inputs) + 1

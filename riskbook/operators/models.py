@@ -12,8 +12,7 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
-                                       LogisticRegressionModel)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from riskbook.functions.numeric import clip, logistic
 from riskbook.operators import features as ft
 from riskbook.operators.derivations import with_ccf_exposure, with_loan_derivations
-from riskbook.operators.fitting import FitResult, fit_beta_regression, fit_cox, fit_least_squares
+from riskbook.operators.fitting import FitResult, fit_beta_regression, fit_cox, fit_least_squares, fit_logistic
 
 
 # LGD inputs by theme: loan, collateral, borrower, macro, codes.
@@ -98,23 +97,53 @@ def class_weights(train: DataFrame, label: str = "default_flag") -> dict[int, fl
     return {int(k): n / (2.0 * v) for k, v in counts.items() if v}
 
 
+@dataclass
+class LogitModel:
+    """A fitted logistic model: intercept and one coefficient per input.
+
+    Its saved form is the coefficient table itself (term, estimate), so the
+    model is reloadable by any reader of Parquet, and scoring is one Column
+    expression inside whole-stage code generation.
+    """
+    inputs: list[str]
+    intercept: float
+    coefficients: np.ndarray
+    converged: bool = True
+
+    def probability(self):
+        eta = F.lit(float(self.intercept))
+        for name, b in zip(self.inputs, self.coefficients):
+            eta = eta + F.lit(float(b)) * F.col(name)
+        return logistic(eta)
+
+    def terms(self) -> list[tuple[str, float]]:
+        return [("intercept", float(self.intercept))] + [
+            (n, float(b)) for n, b in zip(self.inputs, self.coefficients)]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(self.terms(), "term string, estimate double").coalesce(1).write.mode(
+            "overwrite").parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, inputs: list[str]) -> "LogitModel":
+        est = {r["term"]: r["estimate"] for r in spark.read.parquet(path).collect()}
+        return LogitModel(list(inputs), est["intercept"], np.array([est[n] for n in inputs]))
+
+
 def fit_pd_logistic(train: DataFrame, inputs: list[str], weighted: bool = True, c: float = 1.0,
-                    max_iter: int = 1000) -> LogisticRegressionModel:
+                    max_iter: int = 100) -> LogitModel:
     """L2 logistic regression minimising Σ w·logloss + ‖b‖²/(2C), intercept unpenalised.
 
-    MLlib minimises (1/Σw)·Σ w·logloss + (regParam/2)‖b‖², so regParam = 1/(C·Σw).
+    Class weights are w = n/(2·n_class) over the training rows (or 1).
     """
     if weighted:
         w = class_weights(train)
         wcol = F.when(F.col("default_flag") == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0)))
     else:
         wcol = F.lit(1.0)
-    data = assemble(train.withColumn("__w", wcol), inputs)
-    total_w = data.agg(F.sum("__w")).collect()[0][0]
-    lr = LogisticRegression(featuresCol="features", labelCol="default_flag", weightCol="__w",
-                            regParam=1.0 / (c * total_w), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=1e-12)
-    return lr.fit(data)
+    data = train.select(*inputs, F.col("default_flag").cast("double").alias("__y"), wcol.alias("__w"))
+    res = fit_logistic(data, inputs, "__y", "__w", l2=1.0 / c, max_iter=max_iter)
+    return LogitModel(list(inputs), float(res.estimates[0]), np.asarray(res.estimates[1:]), res.converged)
 
 
 def fit_pd_boosted(train: DataFrame, inputs: list[str], n_trees: int = 300, depth: int = 6,
@@ -129,6 +158,8 @@ def fit_pd_boosted(train: DataFrame, inputs: list[str], n_trees: int = 300, dept
 
 
 def predict_probability(model, df: DataFrame, inputs: list[str], out: str = "pd") -> DataFrame:
+    if isinstance(model, LogitModel):
+        return df.withColumn(out, model.probability())
     scored = model.transform(assemble(df, inputs))
     return scored.withColumn(out, vector_to_array("probability")[1]).drop("features", "rawPrediction",
                                                                          "probability", "prediction")
@@ -139,14 +170,23 @@ def feature_importance(model, inputs: list[str]) -> list[tuple[str, float, float
     if hasattr(model, "featureImportances"):
         imp = model.featureImportances.toArray()
     else:
-        imp = np.abs(model.coefficients.toArray())
+        imp = np.abs(np.asarray(model.coefficients))
     total = float(np.sum(imp)) or 1.0
     rows = [(f, float(v), float(np.round(100.0 * v / total, 2))) for f, v in zip(inputs, imp)]
     return sorted(rows, key=lambda r: (-r[1], r[0]))
 
 
-def load_pd_model(path: str, kind: str):
-    return (LogisticRegressionModel if kind == "logistic" else GBTClassificationModel).load(path)
+def save_pd_model(spark: SparkSession, model, path: str) -> None:
+    if isinstance(model, LogitModel):
+        model.save(spark, path)
+    else:
+        model.write().overwrite().save(path)
+
+
+def load_pd_model(spark: SparkSession, path: str, kind: str, inputs: list[str]):
+    if kind == "logistic":
+        return LogitModel.load(spark, path, inputs)
+    return GBTClassificationModel.load(path)
 
 
 # ---------------------------------------------------------------- LGD

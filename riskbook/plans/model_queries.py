@@ -24,11 +24,13 @@ from riskbook.sources.tables import table_path
 PD_TREES, PD_DEPTH = 30, 4
 LGD_TREES, LGD_DEPTH = 30, 4
 EAD_TREES, EAD_DEPTH = 30, 4
+# Layout version of saved models; a new layout never reads models saved under an old one.
+MODEL_LAYOUT = "v2"
 
 
 def _model_root(spark: SparkSession, root: str, name: str) -> str:
     fp = hashlib.sha1(table_path(root, "loans").encode()).hexdigest()[:16]
-    return join_path(work_dir(spark), "models", fp, name)
+    return join_path(work_dir(spark), "models", MODEL_LAYOUT, fp, name)
 
 
 # ---------------------------------------------------------------- PD
@@ -58,10 +60,9 @@ def pd_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Class-weighted L2 logistic PD of every loan; model and coefficients are saved."""
     data, inputs, prep, model = _train_logistic(spark, root)
     out = _model_root(spark, root, "pd_logistic")
-    model.write().overwrite().save(join_path(out, "model"))
-    M.save_state(spark, join_path(out, "state"), prep, {"kind": "logistic"})
-    coefs = [("intercept", float(model.intercept))] + list(zip(inputs, map(float, model.coefficients.toArray())))
-    spark.createDataFrame(coefs, "term string, estimate double").write.mode("overwrite").parquet(
+    M.save_pd_model(spark, model, join_path(out, "model"))
+    M.save_state(spark, join_path(out, "state"), prep, {"kind": "logistic", "converged": model.converged})
+    spark.createDataFrame(model.terms(), "term string, estimate double").write.mode("overwrite").parquet(
         join_path(out, "coefficients"))
     return M.predict_probability(model, data, inputs).select("loan_id", "pd")
 
@@ -109,7 +110,7 @@ def pd_training_run(spark: SparkSession, root: str, n_trees: int = PD_TREES, dep
     lg, bt, both, metrics, chosen = _select(spark, root, n_trees, depth)
     data, inputs, prep, model = lg if chosen == "logistic" else bt
     out = _model_root(spark, root, "pd_chosen")
-    model.write().overwrite().save(join_path(out, "model"))
+    M.save_pd_model(spark, model, join_path(out, "model"))
     M.save_state(spark, join_path(out, "state"), prep, {"kind": chosen})
     test = both.filter((F.col("model") == chosen) & (F.col("split") == "test")).withColumnRenamed("pd", "pd_score")
     grades = V.risk_grades(test, ["model"])
@@ -127,7 +128,7 @@ def pd_score(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, join_path(out, "state", "_SUCCESS")):
         pd_training_run(spark, root)
     prep, meta = M.load_state(spark, join_path(out, "state"))
-    model = M.load_pd_model(join_path(out, "model"), meta["kind"])
+    model = M.load_pd_model(spark, join_path(out, "model"), meta["kind"], prep.inputs)
     table = ft.feature_table(load_clean_book(spark, root)).drop("notes")
     scored = M.predict_probability(model, prep.apply(table), prep.inputs).select(
         "loan_id", F.lit(meta["kind"]).alias("model"), "pd")
@@ -141,7 +142,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, join_path(out, "state", "_SUCCESS")):
         pd_training_run(spark, root)
     prep, meta = M.load_state(spark, join_path(out, "state"))
-    model = M.load_pd_model(join_path(out, "model"), meta["kind"])
+    model = M.load_pd_model(spark, join_path(out, "model"), meta["kind"], prep.inputs)
     rows = M.feature_importance(model, prep.inputs)
     return spark.createDataFrame([(meta["kind"], f, v, p) for f, v, p in rows],
                                  "model string, feature string, importance double, importance_pct double")
