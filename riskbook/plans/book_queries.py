@@ -276,5 +276,5 @@ def portfolio_mix(spark: SparkSession, root: str) -> DataFrame:
                                     F.avg("ccf").alias("mean_ccf"))
     tot = df.agg(F.count(F.lit(1)).alias("__n"), F.sum("ead").alias("__e"))
     out = per.join(F.broadcast(tot), how="inner")
-    return out.select("purpose", "n_accounts", (F.col("n_accounts") / F.col("__n")).alias("account_share"),
-                      "exposure", (F.col("exposure") / F.col("__e")).alias("exposure_share"), "mean_ccf")
+    return out.select("purpose", "n_accounts", F.try_divide(F.col("n_accounts"), F.col("__n")).alias("account_share"),
+                      "exposure", F.try_divide(F.col("exposure"), F.col("__e")).alias("exposure_share"), "mean_ccf")

@@ -228,7 +228,9 @@ def lgd_training_run(spark: SparkSession, root: str, n_trees: int = LGD_TREES, d
     t = test.select("loan_id", F.col("lgd").alias("a")).join(blend, "loan_id")
 
     def r2(p):
-        return F.lit(1.0) - F.sum(F.pow(F.col("a") - F.col(p), 2)) / F.sum(F.pow(F.col("a") - F.col("__ma"), 2))
+        # Undefined (NULL) when the realised LGD of the holdout has no spread.
+        return F.lit(1.0) - F.try_divide(F.sum(F.pow(F.col("a") - F.col(p), 2)),
+                                         F.sum(F.pow(F.col("a") - F.col("__ma"), 2)))
     t = t.crossJoin(t.agg(F.avg("a").alias("__ma")))
     n_all = frame.filter((F.col("default_flag") == 1) & F.col("lgd").isNotNull()).count()
     res = t.agg(r2("lgd").alias("r2"), F.sqrt(F.avg(F.pow(F.col("a") - F.col("lgd"), 2))).alias("rmse"),

@@ -69,7 +69,7 @@ def branch_risk_report(spark: SparkSession, root: str, model_name: str = CHAMPIO
         F.sum(cap.el_column()).alias("total_el"), F.sum(F.col("ead_score") * F.col("__w")).alias("total_rwa"),
         F.avg(F.col("default_flag").cast("double")).alias("default_rate"))
     # One row per branch: the share needs the all-branch total, a small window.
-    share = F.col("total_el") / F.sum("total_el").over(Window.partitionBy(F.lit(0)))
+    share = F.try_divide(F.col("total_el"), F.sum("total_el").over(Window.partitionBy(F.lit(0))))
     return per.withColumn("el_share", share)
 
 
@@ -87,7 +87,7 @@ def borrower_concentration(spark: SparkSession, root: str, k: int = 100, model_n
     top = top.withColumn("rank", F.row_number().over(w).cast("int"))
     return top.join(F.broadcast(total), how="inner").select(
         "rank", "customer_id", "n_loans", "total_exposure", "total_el",
-        (F.col("total_exposure") / F.col("__t")).alias("exposure_share"))
+        F.try_divide(F.col("total_exposure"), F.col("__t")).alias("exposure_share"))
 
 
 BORROWER_CONCENTRATION_SQL = COMPLETE_RUN_CTE + """,
