@@ -256,7 +256,8 @@ def survival_frame(spark: SparkSession, root: str, horizon: int | None = None) -
 
 
 SURVIVAL_FRAME_SQL = "WITH " + CLEAN_BOOK_CTE + """
-SELECT loan_id, CAST(CASE WHEN default_flag = 1 THEN greatest(1, months_to_default)
+SELECT loan_id, CAST(CASE WHEN default_flag = 1 AND months_to_default IS NULL THEN NULL
+                          WHEN default_flag = 1 THEN greatest(1, months_to_default)
                           ELSE greatest(1, loan_term_months) END AS DOUBLE) AS duration,
        CAST(default_flag AS INTEGER) AS event FROM book
 """
