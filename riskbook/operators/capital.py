@@ -85,7 +85,11 @@ def expected_loss_summary(scores: DataFrame, by=RUN_KEYS) -> DataFrame:
     qw = q.groupBy(*by).agg(*[F.max(F.when(F.col("q") == F.lit(p), F.col("value"))).alias(name)
                               for p, name in [(0.5, "el_median"), (0.95, "el_p95"),
                                               (0.99, "el_p99"), (0.999, "el_p999")]])
-    out = stats.join(qw, by, "left")
+    qw = qw.select(*[F.col(c).alias(f"__q_{c}") for c in by], "el_median", "el_p95", "el_p99", "el_p999")
+    cond = F.lit(True)
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__q_{c}"))
+    out = stats.join(qw, cond, "left")
     rate = F.when(F.col("total_exposure") > 0, F.col("el_total") / F.col("total_exposure")).otherwise(0.0)
     return out.select(*by, "n_accounts", "el_total", "el_mean", "el_median", "el_std",
                       rate.alias("el_rate"), "total_exposure", "el_p95", "el_p99", "el_p999")
