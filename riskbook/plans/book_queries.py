@@ -10,6 +10,7 @@ from riskbook.operators import features as ft
 from riskbook.plans.sql_common import CLEAN_BOOK_CTE, DERIVED_CTE, clip, rnd
 from riskbook.sources.loan_book import (BOOK_COLUMNS, ingest_loan_book, load_clean_book,
                                         read_book)
+from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.tables import table_path
 
 
@@ -265,8 +266,8 @@ def portfolio_sample(spark: SparkSession, root: str, n: int = 1000, seed: int =
 
 
 def feature_table_build(spark: SparkSession, root: str) -> DataFrame:
-    """The full model feature table of the clean book."""
-    return ft.feature_table(book(spark, root)).drop("notes")
+    """The full model feature table of the clean book, written once beside the book."""
+    return load_feature_table(spark, root)
 
 
 def portfolio_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from riskbook.plans import report_queries as rq
 from riskbook.plans import validation_queries as vq
 from riskbook.session import join_path, work_dir
 from riskbook.sources.export import export_results
+from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.sources.scores import CHAMPION
 from riskbook.sources.tables import table_path
@@ -32,11 +33,10 @@ def _run_folder(spark: SparkSession, root: str) -> str:
     return join_path(work_dir(spark), "risk_runs", fp)
 
 
-def feature_section(book: DataFrame) -> DataFrame:
-    """Row count of the book and the number of features and model inputs derived from it."""
-    table = ft.feature_table(book).drop("notes")
+def feature_section(table: DataFrame) -> DataFrame:
+    """Row count of the feature table and its numbers of columns and model inputs."""
     n_inputs = len(ft.model_input_names(table))
-    return book.agg(F.count(F.lit(1)).alias("n_loans")).select(
+    return table.agg(F.count(F.lit(1)).alias("n_loans")).select(
         "n_loans", F.lit(len(table.columns)).alias("n_columns"), F.lit(n_inputs).alias("n_model_inputs"))
 
 
@@ -48,7 +48,7 @@ def risk_run_export(spark: SparkSession, root: str, out_root: str | None = None,
     capital = rq.regulatory_capital_run(spark, root, model_name, out_root=join_path(out, "capital"))
     sections = {
         "portfolio": dv.portfolio_summary(book, None),
-        "features": feature_section(book),
+        "features": feature_section(load_feature_table(spark, root)),
         "pd_models": mq.pd_training_run(spark, root),
         "lgd_model": mq.lgd_training_run(spark, root),
         "ead_model": mq.ead_training_run(spark, root),

@@ -18,6 +18,7 @@ from riskbook.operators import models as M
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
 from riskbook.session import join_path, path_exists, work_dir
+from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.sources.tables import table_path
 
@@ -38,7 +39,7 @@ def _model_root(spark: SparkSession, root: str, name: str) -> str:
 def pd_inputs(spark: SparkSession, root: str, seed: int = 42):
     """Feature table, model inputs, median/standardisation state, and the stratified split."""
     book = load_clean_book(spark, root)
-    table = ft.feature_table(book).drop("notes")
+    table = load_feature_table(spark, root)
     inputs = ft.model_input_names(table)
     split = ft.holdout_split(book, seed)
     table = table.join(split, "loan_id")
@@ -49,8 +50,8 @@ def pd_inputs(spark: SparkSession, root: str, seed: int = 42):
     return table, inputs, prep
 
 
-def _train_logistic(spark, root):
-    table, inputs, prep = pd_inputs(spark, root)
+def _train_logistic(spark, root, prepared=None):
+    table, inputs, prep = prepared or pd_inputs(spark, root)
     data = prep.apply(table).select("loan_id", "default_flag", "split", *inputs).persist()
     model = M.fit_pd_logistic(data.filter(F.col("split") == "train"), inputs)
     return data, inputs, prep, model
@@ -67,8 +68,8 @@ def pd_logistic(spark: SparkSession, root: str) -> DataFrame:
     return M.predict_probability(model, data, inputs).select("loan_id", "pd")
 
 
-def _train_boosted(spark, root, n_trees=PD_TREES, depth=PD_DEPTH):
-    table, inputs, prep = pd_inputs(spark, root)
+def _train_boosted(spark, root, n_trees=PD_TREES, depth=PD_DEPTH, prepared=None):
+    table, inputs, prep = prepared or pd_inputs(spark, root)
     raw = M.Prep(inputs, prep.medians)
     data = raw.apply(table).select("loan_id", "default_flag", "split", *inputs).persist()
     model = M.fit_pd_boosted(data.filter(F.col("split") == "train"), inputs, n_trees=n_trees, depth=depth)
@@ -82,8 +83,10 @@ def pd_boosted(spark: SparkSession, root: str, n_trees: int = PD_TREES, depth: i
 
 
 def _select(spark, root, n_trees, depth):
-    lg = _train_logistic(spark, root)
-    bt = _train_boosted(spark, root, n_trees, depth)
+    # One split, one set of medians and moments for both candidates.
+    prepared = pd_inputs(spark, root)
+    lg = _train_logistic(spark, root, prepared)
+    bt = _train_boosted(spark, root, n_trees, depth, prepared)
     scored = {}
     for name, (data, inputs, prep, model) in {"logistic": lg, "boosted": bt}.items():
         s = M.predict_probability(model, data, inputs).select("loan_id", "default_flag", "split", "pd")
@@ -129,7 +132,7 @@ def pd_score(spark: SparkSession, root: str) -> DataFrame:
         pd_training_run(spark, root)
     prep, meta = M.load_state(spark, join_path(out, "state"))
     model = M.load_pd_model(spark, join_path(out, "model"), meta["kind"], prep.inputs)
-    table = ft.feature_table(load_clean_book(spark, root)).drop("notes")
+    table = load_feature_table(spark, root)
     scored = M.predict_probability(model, prep.apply(table), prep.inputs).select(
         "loan_id", F.lit(meta["kind"]).alias("model"), "pd")
     scored.write.mode("overwrite").parquet(join_path(out, "scores"))
