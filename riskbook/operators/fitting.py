@@ -232,12 +232,19 @@ def cox_stats_by_duration(df: DataFrame, inputs: list[str], beta: np.ndarray) ->
                 vec = np.concatenate([[em.sum(), rm.sum()], Xm.T @ rm, ((Xm.T * rm) @ Xm).ravel(), Xm.T @ em])
                 acc[u] = acc.get(u, 0) + vec
         if acc:
-            yield pd.DataFrame({"duration": list(acc.keys()), "stats": [v.tolist() for v in acc.values()]})
-    parts = df.mapInPandas(run, "duration double, stats array<double>")
-    agg = parts.groupBy("duration").agg(*[F.sum(F.col("stats")[i]).alias(f"s{i}") for i in range(size)])
-    rows = agg.orderBy("duration").collect()
-    dur = np.array([r["duration"] for r in rows])
-    mat = np.array([[r[f"s{i}"] for i in range(size)] for r in rows])
+            keys = np.array(list(acc.keys()), dtype=float)
+            vals = np.vstack(list(acc.values()))
+            yield pd.DataFrame({"duration": np.repeat(keys, size),
+                                "pos": np.tile(np.arange(size, dtype=np.int32), len(keys)),
+                                "value": vals.ravel()})
+    # Partial sums per (duration, position): a table of (distinct durations × size) rows.
+    parts = df.mapInPandas(run, "duration double, pos int, value double")
+    rows = parts.groupBy("duration", "pos").agg(F.sum("value").alias("value")).collect()
+    dur = np.array(sorted({r["duration"] for r in rows}))
+    mat = np.zeros((len(dur), size))
+    index = {d: i for i, d in enumerate(dur)}
+    for r in rows:
+        mat[index[r["duration"]], r["pos"]] = r["value"] or 0.0
     return dur, mat
 
 
