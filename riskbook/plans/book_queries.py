@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskbook.operators import derivations as dv
 from riskbook.operators import features as ft
 from riskbook.plans.sql_common import CLEAN_BOOK_CTE, DERIVED_CTE, clip, rnd
-from riskbook.sources.loan_book import (BOOK_COLUMNS, ingest_loan_book, load_clean_book,
-                                        read_book)
+from riskbook.sources.loan_book import (BOOK_COLUMNS, VALID_PURPOSES, ingest_loan_book, load_clean_book,
+                                        load_quarantine, read_book)
 from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.tables import table_path
 
@@ -31,6 +31,35 @@ def loan_book_ingest(spark: SparkSession, root: str, out_root: str | None = None
 LOAN_BOOK_INGEST_SQL = f"WITH {CLEAN_BOOK_CTE} SELECT * EXCLUDE (origination_quarter), origination_quarter FROM book"
 
 
+def loan_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected latest deliveries per reject reason and month of loading.
+
+    A delivery with several reasons counts once under each. Reads the
+    quarantine table that the ingest writes, so it follows the same checks.
+    """
+    q = load_quarantine(spark, root)
+    reasons = q.select(F.explode(F.split("reject_reason", ";")).alias("reason"),
+                       F.trunc(F.to_date("loaded_at"), "month").alias("load_month"))
+    return reasons.groupBy("reason", "load_month").agg(F.count(F.lit(1)).alias("n_deliveries"))
+
+
+_PURPOSE_LIST = ", ".join(f"'{p}'" for p in VALID_PURPOSES)
+LOAN_QUARANTINE_REPORT_SQL = f"""WITH {CLEAN_BOOK_CTE},
+judged AS (SELECT loaded_at, list_filter([
+    CASE WHEN loan_amount IS NULL OR loan_amount <= 0 THEN 'loan_amount<=0' END,
+    CASE WHEN loan_term_months IS NULL OR loan_term_months <= 0 THEN 'loan_term_months<=0' END,
+    CASE WHEN interest_rate IS NULL OR interest_rate < 0 THEN 'interest_rate<0' END,
+    CASE WHEN credit_score IS NOT NULL AND NOT (credit_score BETWEEN 300 AND 850)
+         THEN 'credit_score_out_of_range' END,
+    CASE WHEN credit_utilization IS NOT NULL AND NOT (credit_utilization BETWEEN 0 AND 1)
+         THEN 'credit_utilization_out_of_range' END,
+    CASE WHEN purpose IS NULL THEN 'purpose_missing' END,
+    CASE WHEN purpose IS NOT NULL AND purpose NOT IN ({_PURPOSE_LIST}) THEN 'purpose_unknown' END],
+  lambda x: x IS NOT NULL) AS reasons FROM latest_loans)
+SELECT reason, CAST(date_trunc('month', loaded_at) AS DATE) AS load_month, count(*) AS n_deliveries
+FROM judged, unnest(reasons) AS t(reason) GROUP BY 1, 2"""
+
+
 def loan_payment(spark: SparkSession, root: str) -> DataFrame:
     """Monthly instalment of each loan."""
     return dv.with_loan_payment(book(spark, root)).select("loan_id", "monthly_payment")
