@@ -18,6 +18,8 @@ def local_session(cores: int = 8, app_name: str = "riskbook") -> SparkSession:
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+            # Checkpoint files of frames that are no longer referenced are removed.
+            .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
             .getOrCreate())
 
 
