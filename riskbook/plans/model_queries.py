@@ -160,7 +160,8 @@ def lgd_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def _lgd_split(spark, root, seed=42):
     book = load_clean_book(spark, root)
-    frame = M.lgd_frame(book)
+    # The written feature table carries the LGD inputs, coded on the whole book.
+    frame = load_feature_table(spark, root).select("loan_id", *M.LGD_INPUTS, "default_flag", "lgd")
     split = ft.holdout_split(book, seed, stratify=False)
     frame = frame.join(split, "loan_id")
     defaults = frame.filter((F.col("default_flag") == 1) & F.col("lgd").isNotNull())
@@ -248,8 +249,8 @@ def lgd_training_run(spark: SparkSession, root: str, n_trees: int = LGD_TREES, d
 # ---------------------------------------------------------------- EAD and survival
 
 def _cox(spark, root):
-    book = load_clean_book(spark, root)
-    frame = M.ead_frame(book)
+    # The written feature table carries the exposure inputs and outcomes.
+    frame = load_feature_table(spark, root)
     surv = sv.survival_frame(frame, keep=tuple(M.EAD_INPUTS))
     prep, res = M.fit_cox_model(surv)
     coefs = dict(zip(res.terms, res.estimates))
@@ -280,7 +281,7 @@ def survival_score(spark: SparkSession, root: str) -> DataFrame:
 
 def _ead_trees(spark, root, n_trees, depth, seed=42):
     book = load_clean_book(spark, root)
-    frame = M.ead_frame(book).join(ft.holdout_split(book, seed, stratify=False), "loan_id")
+    frame = load_feature_table(spark, root).join(ft.holdout_split(book, seed, stratify=False), "loan_id")
     rows = frame.filter(F.col("ead").isNotNull())
     train = rows.filter(F.col("split") == "train")
     prep = M.Prep(M.EAD_INPUTS, ft.fit_medians(train, M.EAD_INPUTS))
