@@ -11,7 +11,11 @@ from riskbook.llm.bpe import encode_documents
 from riskbook.llm.decontamination import contamination
 from riskbook.llm.exact_dedup import exact_duplicates, normalised
 from riskbook.llm.simhash_dedup import near_duplicates
-from riskbook.llm.tables import read_table
+from riskbook.llm.tables import fold, read_table
+from riskbook.llm.toxicity import Classifier, decided, scorer, train_on
+
+#: One in so many documents is held out from learning toxicity labels.
+TOXICITY_FOLDS = 5
 
 
 def word_vocabulary() -> str:
@@ -19,6 +23,21 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> Classifier:
+    """The classifier learned from the labels of the documents that are not held out."""
+    return train_on(docs, read_table(spark, root, "labels"), fold(F.col("doc_id"), TOXICITY_FOLDS) != 0)
+
+
+def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, and the decision by its language's threshold."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity_model(spark, root, docs)
+    scored = docs.select("doc_id", "lang", scorer(model)(F.col("text")).alias("score"))
+    return scored.select("doc_id", (fold(F.col("doc_id"), TOXICITY_FOLDS) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         decided(model, F.col("score"), F.col("lang")).alias("toxic"))
+
+
 def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts of every document, and which document of it stays."""
     docs = read_table(spark, root, "documents")
