@@ -1,11 +1,11 @@
 """Near duplicates by SimHash: fingerprints within two bits of each other are linked.
 
-A fingerprint is embedded as the bit counts of its sixteen 4-bit segments. The
-Manhattan distance of two embeddings never exceeds the bit distance of their
-fingerprints, so linked fingerprints are at most two steps apart on that grid
-and have a grid cell within one step of both. Each fingerprint is entered in
-the cells within one step (33 at most), and only those that share a cell with
-another go on to the exact test: two fingerprints differ by at most two bits if
+A fingerprint is embedded as the bit counts of its thirty-two 2-bit segments.
+The Manhattan distance of two embeddings never exceeds the bit distance of
+their fingerprints, so linked fingerprints are at most two steps apart on that
+grid and have a grid cell within one step of both. Each fingerprint is entered
+in the cells within one step (65 at most, 49 on average), and only those that
+share a cell with another go on to the exact test: two fingerprints differ by at most two bits if
 and only if flipping at most one bit of each can give the same value. Linking
 each holder of such a value to its smallest one keeps the links linear in the
 number of fingerprints, however many copies a text has.
@@ -65,19 +65,21 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _bit_counts(value: Column) -> Column:
-    """Ones in each 4-bit segment, written in that segment."""
-    lowest = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(value, i).bitwiseAND(lowest) for i in range(1, 4)),
-               value.bitwiseAND(lowest))
+    """Ones in each 2-bit segment (00, 01 or 10), written in that segment."""
+    lower = value.bitwiseAND(F.lit(0x5555555555555555))
+    upper = F.shiftrightunsigned(value, 1).bitwiseAND(F.lit(0x5555555555555555))
+    return lower.bitwiseXOR(upper).bitwiseOR(F.shiftleft(lower.bitwiseAND(upper), 1))
 
 
 def _cells(prints: DataFrame) -> DataFrame:
     """Enter each fingerprint in its grid cell and those one step away."""
     steps = [F.col("at")]
-    for i in range(16):
-        ones = F.shiftrightunsigned("at", 4 * i).bitwiseAND(F.lit(15))
-        step = F.shiftleft(F.lit(1).cast("long"), 4 * i)
-        steps += [F.when(ones < 4, F.col("at") + step), F.when(ones > 0, F.col("at") - step)]
+    for i in range(0, 64, 2):
+        ones = F.shiftrightunsigned("at", i).bitwiseAND(F.lit(3))
+        # Counts 0 and 1 differ in the lower bit, counts 1 and 2 in both.
+        between_0_and_1 = F.col("at").bitwiseXOR(F.shiftleft(F.lit(1).cast("long"), i))
+        between_1_and_2 = F.col("at").bitwiseXOR(F.shiftleft(F.lit(3).cast("long"), i))
+        steps += [F.when(ones < 2, between_0_and_1), F.when(ones > 0, between_1_and_2)]
     return prints.select("fingerprint", _bit_counts(F.col("fingerprint")).alias("at")).select(
         "fingerprint", F.explode(F.array(*steps)).alias("cell")).where("cell is not null")
 
