@@ -45,4 +45,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return edges.toDF("node", "root")
+    roots = edges.select(F.col("b").alias("a"), "b").distinct()
+    return edges.unionByName(roots).toDF("node", "root")
