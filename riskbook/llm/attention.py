@@ -16,16 +16,22 @@ import numpy as np
 #: Subwords that the model knows, in SIDE blocks of SIDE each.
 SIDE = 64
 SUBWORDS = SIDE * SIDE
-WINDOW = 32
+WINDOW = 16
 #: Subwords at a window's start that only serve as context, except in the first window.
-CONTEXT = 8
-WIDTH = 16
-HIDDEN = 48
+CONTEXT = 3
+WIDTH = 32
+#: Width of the queries and keys.
+LOOK = 16
 #: Windows that are computed at once.
-BATCH = 96
+BATCH = 64
+#: Training: windows drawn at most, times that each is read, windows in a step and the first step size.
+TRAIN_WINDOWS = 200_000
+EPOCHS = 2
+TRAIN_BATCH = 128
 RATE = 0.01
 #: Larger logits are cut to this, which keeps the exponentials finite.
 HIGHEST = 60.0
+ONES = np.ones(SIDE, dtype=np.float32)
 MASK = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
 
 
@@ -44,6 +50,7 @@ class Attention:
 
     order: np.ndarray
     weights: dict[str, np.ndarray]
+    tables: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def start(cls, counts: np.ndarray, seed: int = 0) -> Attention:
@@ -61,64 +68,80 @@ class Attention:
         return cls(order, {
             "subword": rng.normal(0, 0.3, (SUBWORDS, WIDTH)).astype(np.float32),
             "place": rng.normal(0, 0.1, (WINDOW, WIDTH)).astype(np.float32),
-            "query": small(WIDTH, WIDTH), "key": small(WIDTH, WIDTH), "value": small(WIDTH, WIDTH),
-            "hidden": small(WIDTH, HIDDEN), "hidden_offset": np.zeros(HIDDEN, dtype=np.float32),
-            "block": small(HIDDEN, SIDE) * 0.1,
+            "query": small(WIDTH, LOOK), "key": small(WIDTH, LOOK), "value": small(WIDTH, WIDTH),
+            "block": small(WIDTH, SIDE) * 0.1,
             "block_offset": np.log(blocks.sum(axis=1)).astype(np.float32),
-            "gate": np.ones((SIDE, HIDDEN), dtype=np.float32),
-            "inner": small(HIDDEN, SIDE) * 0.1,
+            "gate": np.ones((SIDE, WIDTH), dtype=np.float32),
+            "inner": small(WIDTH, SIDE) * 0.1,
             "inner_offset": np.log(blocks / blocks.sum(axis=1, keepdims=True)).astype(np.float32),
         })
 
-    def log_probabilities(self, read: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """Natural log probability of each ``following`` subword after those of ``read`` up to its place."""
-        places, scored = windows(len(read))
+    def log_probabilities(self, read: np.ndarray, following: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Natural log probability of each ``following`` subword after those of ``read`` up to its place.
+
+        The sequences, of the given lengths, stand one after another and don't see each other.
+        """
+        if self.tables is None:
+            self.tables = self._tables()
+        placed = [windows(n) for n in lengths]
+        starts = np.cumsum(lengths) - lengths
+        places = np.concatenate([own + start for (own, _), start in zip(placed, starts)])
+        scored = np.concatenate([own for _, own in placed])
         read, following = self.order[read], self.order[following]
         out = np.empty(len(read), dtype=np.float32)
         for i in range(0, len(places), BATCH):
             at, counted = places[i:i + BATCH], scored[i:i + BATCH]
-            out[at[counted]] = self._forward(read[at], following[at])[0][counted]
+            out[at[counted]] = self._forward(read[at], following[at], self.tables)[0][counted]
         return out
 
-    def _forward(self, read: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """Input, query, key and value of every subword and of every place; a token's are their sums."""
         w = self.weights
-        x = w["subword"][read] + w["place"]
-        query, key, value = x @ w["query"], x @ w["key"], x @ w["value"]
+        maps = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["query"], w["key"], w["value"]], axis=1)
+        return w["subword"] @ maps, w["place"] @ maps
+
+    def _forward(self, read: np.ndarray, following: np.ndarray, tables: tuple[np.ndarray, np.ndarray]
+                 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        w = self.weights
+        token = np.take(tables[0], read, axis=0)
+        token += tables[1]
+        x, query, key, value = np.split(token, [WIDTH, WIDTH + LOOK, WIDTH + 2 * LOOK], axis=2)
         looks = np.matmul(query, key.transpose(0, 2, 1))
-        looks *= WIDTH ** -0.5
+        looks *= LOOK ** -0.5
         np.exp(np.minimum(looks, HIGHEST, out=looks), out=looks)
         looks *= MASK
         looks /= looks.sum(axis=2, keepdims=True)
-        seen = (x + np.matmul(looks, value)).reshape(-1, WIDTH)
-        hidden = seen @ w["hidden"]
-        hidden += w["hidden_offset"]
-        np.maximum(hidden, 0, out=hidden)
+        seen = np.matmul(looks, value)
+        seen += x
+        seen = seen.reshape(-1, WIDTH)
         block, inner = np.divmod(following.ravel(), SIDE)
-        gate = w["gate"][block]
-        gated = hidden * gate
-        rows = np.arange(len(block))
-        blocks, block_log = _softmax(hidden @ w["block"] + w["block_offset"], rows, block)
-        inners, inner_log = _softmax(gated @ w["inner"] + w["inner_offset"][block], rows, inner)
-        state = {"x": x, "query": query, "key": key, "value": value, "looks": looks, "seen": seen, "hidden": hidden,
-                 "gate": gate, "gated": gated, "blocks": blocks, "inners": inners, "block": block, "inner": inner}
-        return (block_log + inner_log).reshape(following.shape), state
+        gate = np.take(w["gate"], block, axis=0)
+        gated = seen * gate
+        block_logits = seen @ w["block"]
+        block_logits += w["block_offset"]
+        inner_logits = gated @ w["inner"]
+        inner_logits += np.take(w["inner_offset"], block, axis=0)
+        logs = _softmax(block_logits, block) + _softmax(inner_logits, inner)
+        state = {"x": x, "query": query, "key": key, "value": value, "looks": looks, "seen": seen, "gate": gate,
+                 "gated": gated, "blocks": block_logits, "inners": inner_logits, "block": block, "inner": inner}
+        return logs.reshape(following.shape), state
 
     def gradients(self, read: np.ndarray, following: np.ndarray, counted: np.ndarray
                   ) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss of the counted places and its gradient for every weight."""
         w = self.weights
-        logs, s = self._forward(read, following)
+        logs, s = self._forward(read, following, self._tables())
         rows, share = np.arange(read.size), (counted / counted.sum()).astype(np.float32).reshape(-1, 1)
-        d_blocks, d_inners = s["blocks"], s["inners"]
+        d_blocks = s["blocks"] / s["blocks"].sum(axis=1, keepdims=True)
+        d_inners = s["inners"] / s["inners"].sum(axis=1, keepdims=True)
         d_blocks[rows, s["block"]] -= 1
         d_inners[rows, s["inner"]] -= 1
         d_blocks *= share
         d_inners *= share
         d_gated = d_inners @ w["inner"].T
-        d_hidden = (d_blocks @ w["block"].T + d_gated * s["gate"]) * (s["hidden"] > 0)
-        d_seen = (d_hidden @ w["hidden"].T).reshape(s["x"].shape)
+        d_seen = (d_blocks @ w["block"].T + d_gated * s["gate"]).reshape(s["x"].shape)
         d_looks = np.matmul(d_seen, s["value"].transpose(0, 2, 1))
-        d_looks = s["looks"] * (d_looks - (d_looks * s["looks"]).sum(axis=2, keepdims=True)) * WIDTH ** -0.5
+        d_looks = s["looks"] * (d_looks - (d_looks * s["looks"]).sum(axis=2, keepdims=True)) * LOOK ** -0.5
         d_value = np.matmul(s["looks"].transpose(0, 2, 1), d_seen)
         d_query = np.matmul(d_looks, s["key"])
         d_key = np.matmul(d_looks.transpose(0, 2, 1), s["query"])
@@ -127,53 +150,52 @@ class Attention:
         return -float((logs.reshape(-1, 1) * share).sum()), {
             "subword": _sums_by(read.ravel(), d_x.reshape(-1, WIDTH), SUBWORDS),
             "place": d_x.sum(axis=0),
-            "query": flat @ d_query.reshape(-1, WIDTH), "key": flat @ d_key.reshape(-1, WIDTH),
+            "query": flat @ d_query.reshape(-1, LOOK), "key": flat @ d_key.reshape(-1, LOOK),
             "value": flat @ d_value.reshape(-1, WIDTH),
-            "hidden": s["seen"].T @ d_hidden, "hidden_offset": d_hidden.sum(axis=0),
-            "block": s["hidden"].T @ d_blocks, "block_offset": d_blocks.sum(axis=0),
-            "gate": _sums_by(s["block"], d_gated * s["hidden"], SIDE),
+            "block": s["seen"].T @ d_blocks, "block_offset": d_blocks.sum(axis=0),
+            "gate": _sums_by(s["block"], d_gated * s["seen"], SIDE),
             "inner": s["gated"].T @ d_inners, "inner_offset": _sums_by(s["block"], d_inners, SIDE),
         }
 
 
-def _softmax(logits: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of each row and the log probability of its chosen column."""
+def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log probability of each row's chosen column; leaves the exponentials in ``logits``."""
     np.minimum(logits, HIGHEST, out=logits)
-    picked = logits[rows, chosen]
+    picked = logits[np.arange(len(chosen)), chosen]
     np.exp(logits, out=logits)
-    total = logits.sum(axis=1)
-    logits /= total[:, None]
-    return logits, picked - np.log(total)
+    return picked - np.log(logits @ ONES)
 
 
 def _sums_by(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(keys, column, size) for column in values.T], axis=1).astype(np.float32)
 
 
-def train(texts: list[np.ndarray], end: int, epochs: int, seed: int = 0) -> Attention:
-    """Fit the model by Adam on sequences of subwords, each followed by ``end``; without any, all are as likely."""
-    counts = np.bincount(np.concatenate([np.array([end] * len(texts), dtype=np.int64), *texts]), minlength=SUBWORDS)
-    model = Attention.start(counts, seed)
+def train(texts: list[np.ndarray], end: int, seed: int = 0) -> Attention:
+    """Fit the model by Adam on sequences of subwords, each followed by ``end``.
+
+    Of all windows at most ``TRAIN_WINDOWS`` are drawn, and read ``EPOCHS``
+    times. Without texts every subword stays as likely as any other.
+    """
+    counts = np.bincount(np.concatenate([np.full(len(texts), end), *texts]).astype(np.int64), minlength=SUBWORDS)
+    model, rng = Attention.start(counts, seed), np.random.default_rng(seed)
+    if not texts:
+        return model
     read, following, counted = [], [], []
     for text in texts:
         places, scored = windows(len(text) + 1)
         read.append(model.order[np.concatenate([[end], text])][places])
         following.append(model.order[np.concatenate([text, [end]])][places])
         counted.append(scored)
-    if not texts:
-        return model
-    read, following, counted = map(np.concatenate, (read, following, counted))
-    rng, first, second = np.random.default_rng(seed), {}, {}
-    batches = max(1, len(read) // BATCH)
-    for step in range(epochs * batches):
-        if step % batches == 0:
-            dealt = np.array_split(rng.permutation(len(read)), batches)
-        own = dealt[step % batches]
+    drawn = rng.permutation(sum(map(len, read)))[:TRAIN_WINDOWS]
+    read, following, counted = (np.concatenate(x)[drawn] for x in (read, following, counted))
+    batches = -(-len(read) // TRAIN_BATCH)
+    first, second = dict.fromkeys(model.weights, 0), dict.fromkeys(model.weights, 0)
+    for step in range(EPOCHS * batches):
+        own = slice(step % batches, None, batches)
         _, gradients = model.gradients(read[own], following[own], counted[own])
-        left = 1 - step / (epochs * batches)
-        size = RATE * left * np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
+        size = RATE * (1 - step / (EPOCHS * batches)) * np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
         for name, g in gradients.items():
-            m = first[name] = 0.9 * first.get(name, 0) + 0.1 * g
-            v = second[name] = 0.99 * second.get(name, 0) + 0.01 * g * g
+            m = first[name] = 0.9 * first[name] + 0.1 * g
+            v = second[name] = 0.99 * second[name] + 0.01 * g * g
             model.weights[name] -= (size * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
     return model

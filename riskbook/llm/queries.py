@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from riskbook.llm.bpe import encode_documents
 from riskbook.llm.decontamination import contamination
 from riskbook.llm.exact_dedup import exact_duplicates, normalised
+from riskbook.llm.language_model import score_documents
 from riskbook.llm.simhash_dedup import near_duplicates
 from riskbook.llm.tables import fold, read_table
 from riskbook.llm.toxicity import Classifier, decided, scorer, train_on
 
+#: Documents of this fold of so many are held out from the language model.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 7, 2
 #: One in so many documents is held out from learning toxicity labels.
 TOXICITY_FOLDS = 5
 
@@ -23,6 +26,19 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def subword_vocabulary() -> str:
+    """Path of the multilingual byte-pair ranks in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def language_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model learned from those that aren't held out."""
+    held_out = fold(F.col("doc_id"), LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
+    found = score_documents(read_table(spark, root, "documents"), ~held_out, subword_vocabulary())
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> Classifier:
     """The classifier learned from the labels of the documents that are not held out."""
     return train_on(docs, read_table(spark, root, "labels"), fold(F.col("doc_id"), TOXICITY_FOLDS) != 0)
