@@ -26,9 +26,9 @@ LOOK = 16
 BATCH = 64
 #: Training: windows drawn at most, times that each is read, windows in a step and the first step size.
 TRAIN_WINDOWS = 200_000
-EPOCHS = 2
-TRAIN_BATCH = 128
-RATE = 0.01
+EPOCHS = 3
+TRAIN_BATCH = 256
+RATE = 0.04
 #: Larger logits are cut to this, which keeps the exponentials finite.
 HIGHEST = 60.0
 ONES = np.ones(SIDE, dtype=np.float32)

@@ -11,14 +11,16 @@ from riskbook.llm.bpe import encode_documents
 from riskbook.llm.decontamination import contamination
 from riskbook.llm.exact_dedup import exact_duplicates, normalised
 from riskbook.llm.language_model import score_documents
+from riskbook.llm.quality import graded
+from riskbook.llm.quality import train_on as train_grader
 from riskbook.llm.simhash_dedup import near_duplicates
 from riskbook.llm.tables import fold, read_table
 from riskbook.llm.toxicity import Classifier, decided, scorer, train_on
 
 #: Documents of this fold of so many are held out from the language model.
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 7, 2
-#: One in so many documents is held out from learning toxicity labels.
-TOXICITY_FOLDS = 5
+#: One in so many documents is held out from learning the toxicity and quality labels.
+LABEL_FOLDS = 5
 
 
 def word_vocabulary() -> str:
@@ -41,7 +43,7 @@ def language_model_report(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> Classifier:
     """The classifier learned from the labels of the documents that are not held out."""
-    return train_on(docs, read_table(spark, root, "labels"), fold(F.col("doc_id"), TOXICITY_FOLDS) != 0)
+    return train_on(docs, read_table(spark, root, "labels"), fold(F.col("doc_id"), LABEL_FOLDS) != 0)
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +51,7 @@ def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = toxicity_model(spark, root, docs)
     scored = docs.select("doc_id", "lang", scorer(model)(F.col("text")).alias("score"))
-    return scored.select("doc_id", (fold(F.col("doc_id"), TOXICITY_FOLDS) == 0).alias("held_out"), "score",
+    return scored.select("doc_id", (fold(F.col("doc_id"), LABEL_FOLDS) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"),
                          decided(model, F.col("score"), F.col("lang")).alias("toxic"))
 
@@ -84,3 +86,17 @@ def token_report(spark: SparkSession, root: str) -> DataFrame:
     found = encode_documents(read_table(spark, root, "documents"), word_vocabulary())
     return found.select(F.col("id").alias("doc_id"), "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of every document, and whether it is selected for training.
+
+    Grades are 0 for documents labelled as of low quality, 1 for good but toxic ones and 2 for good ones.
+    """
+    docs = read_table(spark, root, "documents")
+    rated = read_table(spark, root, "labels").where(fold(F.col("doc_id"), LABEL_FOLDS) != 0).select(
+        "doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
+    model = train_grader(docs, rated, top=2)
+    found = docs.select("doc_id", graded(model, F.col("text"), spark).alias("found"))
+    return found.select("doc_id", (fold(F.col("doc_id"), LABEL_FOLDS) == 0).alias("held_out"), "found.*",
+                        (F.col("found.top_probability") >= 0.5).alias("selected"))
