@@ -18,12 +18,12 @@ SIDE = 64
 SUBWORDS = SIDE * SIDE
 WINDOW = 16
 #: Subwords at a window's start that only serve as context, except in the first window.
-CONTEXT = 3
+CONTEXT = 2
 WIDTH = 32
 #: Width of the queries and keys.
 LOOK = 16
 #: Windows that are computed at once.
-BATCH = 64
+BATCH = 48
 #: Training: windows drawn at most, times that each is read, windows in a step and the first step size.
 TRAIN_WINDOWS = 200_000
 EPOCHS = 3
@@ -97,7 +97,8 @@ class Attention:
     def _tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Input, query, key and value of every subword and of every place; a token's are their sums."""
         w = self.weights
-        maps = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["query"], w["key"], w["value"]], axis=1)
+        maps = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["query"] * LOOK ** -0.5, w["key"], w["value"]],
+                              axis=1).astype(np.float32)
         return w["subword"] @ maps, w["place"] @ maps
 
     def _forward(self, read: np.ndarray, following: np.ndarray, tables: tuple[np.ndarray, np.ndarray]
@@ -107,10 +108,9 @@ class Attention:
         token += tables[1]
         x, query, key, value = np.split(token, [WIDTH, WIDTH + LOOK, WIDTH + 2 * LOOK], axis=2)
         looks = np.matmul(query, key.transpose(0, 2, 1))
-        looks *= LOOK ** -0.5
         np.exp(np.minimum(looks, HIGHEST, out=looks), out=looks)
         looks *= MASK
-        looks /= looks.sum(axis=2, keepdims=True)
+        looks /= (looks @ ONES[:WINDOW])[:, :, None]
         seen = np.matmul(looks, value)
         seen += x
         seen = seen.reshape(-1, WIDTH)
@@ -141,9 +141,9 @@ class Attention:
         d_gated = d_inners @ w["inner"].T
         d_seen = (d_blocks @ w["block"].T + d_gated * s["gate"]).reshape(s["x"].shape)
         d_looks = np.matmul(d_seen, s["value"].transpose(0, 2, 1))
-        d_looks = s["looks"] * (d_looks - (d_looks * s["looks"]).sum(axis=2, keepdims=True)) * LOOK ** -0.5
+        d_looks = s["looks"] * (d_looks - (d_looks * s["looks"]).sum(axis=2, keepdims=True))
         d_value = np.matmul(s["looks"].transpose(0, 2, 1), d_seen)
-        d_query = np.matmul(d_looks, s["key"])
+        d_query = np.matmul(d_looks, s["key"]) * np.float32(LOOK ** -0.5)
         d_key = np.matmul(d_looks.transpose(0, 2, 1), s["query"])
         d_x = d_seen + d_query @ w["query"].T + d_key @ w["key"].T + d_value @ w["value"].T
         flat = s["x"].reshape(-1, WIDTH).T
