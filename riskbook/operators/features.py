@@ -232,21 +232,8 @@ def holdout_split(book: DataFrame, seed: int = 42, test_share: float = 0.2,
                          .otherwise(F.lit("train")).alias("split"))
 
 
-SMALL_SAMPLE = 200_000
-
-
 def portfolio_sample(book: DataFrame, n: int, seed: int = 42) -> DataFrame:
-    """min(n, count) loans, the n smallest by hash of (loan_id, seed).
-
-    Up to ``SMALL_SAMPLE`` rows Spark keeps a top-n per task and merges them;
-    beyond that a distributed rank selects the rows, so no task holds n rows.
-    """
-    x = book.withColumn("__h", split_hash(seed))
-    if n <= SMALL_SAMPLE:
-        picked = x.orderBy("__h", "loan_id").limit(int(n))
-    else:
-        ranked = row_positions(x.select("loan_id", "__h"), [], [("__h", True), ("loan_id", True)],
-                               out="__pos")
-        keep = ranked.filter(F.col("__pos") <= n).select("loan_id")
-        picked = x.join(keep, "loan_id", "left_semi")
-    return picked.drop("__h")
+    """min(n, count) loans, the n smallest by hash of (loan_id, seed), picked by a distributed rank."""
+    ranked = row_positions(book.select("loan_id", split_hash(seed).alias("__h")), [],
+                           [("__h", True), ("loan_id", True)], out="__pos")
+    return book.join(ranked.filter(F.col("__pos") <= n).select("loan_id"), "loan_id", "left_semi")

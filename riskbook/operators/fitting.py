@@ -118,7 +118,7 @@ def fit_beta_regression(df: DataFrame, inputs: list[str], y_col: str, max_iter:
                 step = np.linalg.solve(K, U)
             except np.linalg.LinAlgError:
                 step = np.linalg.lstsq(K, U, rcond=None)[0]
-            scale = 1.0
+            scale, climbed = 1.0, True
             while True:
                 cand = theta + scale * step
                 ll_c, U_c, K_c = beta_loglik_and_grad(data, inputs, y_col, cand)
@@ -126,7 +126,10 @@ def fit_beta_regression(df: DataFrame, inputs: list[str], y_col: str, max_iter:
                     break
                 scale /= 2.0
                 if scale < 1e-10:
+                    climbed = False
                     break
+            if not climbed:
+                break  # No step improves the likelihood: keep the estimate, not converged.
             gain = ll_c - ll
             theta, ll, U, K = cand, ll_c, U_c, K_c
             if np.max(np.abs(scale * step)) < 1e-9 * (1 + np.max(np.abs(theta))) or abs(gain) < tol * (1 + abs(ll)):
@@ -180,7 +183,7 @@ def fit_logistic(df: DataFrame, inputs: list[str], y_col: str, w_col: str, l2: f
                 step = -np.linalg.solve(H, g)
             except np.linalg.LinAlgError:
                 step = -np.linalg.lstsq(H, g, rcond=None)[0]
-            scale = 1.0
+            scale, climbed = 1.0, True
             while True:
                 cand = b + scale * step
                 f_c, g_c, H_c = evaluate(cand)
@@ -283,7 +286,7 @@ def fit_cox(df: DataFrame, inputs: list[str], max_iter: int = 200, tol: float =
                 step = np.linalg.solve(info, g)
             except np.linalg.LinAlgError:
                 step = np.linalg.lstsq(info, g, rcond=None)[0]
-            scale = 1.0
+            scale, climbed = 1.0, True
             while True:
                 cand = beta + scale * step
                 dur, mat = cox_stats_by_duration(data, inputs, cand)
@@ -292,7 +295,10 @@ def fit_cox(df: DataFrame, inputs: list[str], max_iter: int = 200, tol: float =
                     break
                 scale /= 2.0
                 if scale < 1e-10:
+                    climbed = False
                     break
+            if not climbed:
+                break  # No step improves the likelihood: keep the estimate, not converged.
             gain = ll_c - ll
             beta, ll, g, info = cand, ll_c, g_c, info_c
             if np.max(np.abs(scale * step)) < 1e-10 * (1 + np.max(np.abs(beta))) or abs(gain) < tol * (1 + abs(ll)):

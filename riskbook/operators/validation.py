@@ -337,9 +337,8 @@ def lgd_accuracy(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     agg = rows.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.pow(a - p, 2)).alias("__sse"),
         F.avg(a).alias("mean_lgd_actual"), F.avg(p).alias("mean_lgd_predicted"),
-        F.avg(F.abs(a - p)).alias("mae"), F.sum(a).alias("__sa"), F.sum(a * a).alias("__saa"))
-    sst = F.col("__saa") - F.col("__sa") * F.col("__sa") / F.col("n")
-    r2 = F.when(sst > 0, F.lit(1.0) - F.col("__sse") / sst)
+        F.avg(F.abs(a - p)).alias("mae"), F.var_pop(a).alias("__var"), (F.max(a) > F.min(a)).alias("__spread"))
+    r2 = F.when(F.col("__spread"), F.lit(1.0) - F.col("__sse") / (F.col("__var") * F.col("n")))
     rmse = F.sqrt(F.col("__sse") / F.col("n"))
     return agg.select(*group_cols, "n", round_half_even(r2, 4).alias("r2"), round_half_even(rmse, 4).alias("rmse"),
                       round_half_even(F.col("mae"), 4).alias("mae"),

@@ -1,14 +1,13 @@
 """Training and scoring jobs for the PD, LGD and EAD models.
 
-Tree counts in these jobs are kept small so that a run on a workstation
-finishes quickly; the operator functions keep the full production defaults
-(300 PD trees, 200 LGD trees, 150 EAD trees) for cluster runs.
+Boosted models are saved under a fingerprint of the loan feed and their size,
+so the jobs that select, score, blend or explain a model fit it only once.
 """
 
 from __future__ import annotations
 
-import hashlib
-
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +16,32 @@ from riskbook.operators import features as ft
 from riskbook.operators import models as M
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
-from riskbook.session import join_path, path_exists, work_dir
+from riskbook.session import input_fingerprint, join_path, path_exists, work_dir
 from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.loan_book import load_clean_book
-from riskbook.sources.tables import table_path
+from riskbook.sources.tables import read_table
 
-PD_TREES, PD_DEPTH = 30, 4
-LGD_TREES, LGD_DEPTH = 30, 4
-EAD_TREES, EAD_DEPTH = 30, 4
+PD_TREES, PD_DEPTH = 300, 6
+LGD_TREES, LGD_DEPTH = 200, 4
+EAD_TREES, EAD_DEPTH = 150, 4
 # Layout version of saved models; a new layout never reads models saved under an old one.
 MODEL_LAYOUT = "v2"
 
 
 def _model_root(spark: SparkSession, root: str, name: str) -> str:
-    fp = hashlib.sha1(table_path(root, "loans").encode()).hexdigest()[:16]
+    fp = input_fingerprint(read_table(spark, root, "loans"))
     return join_path(work_dir(spark), "models", MODEL_LAYOUT, fp, name)
 
 
+def _saved_trees(spark: SparkSession, out: str, kind: type, fit) -> tuple[M.Prep, object]:
+    """The boosted model saved in a folder with its input preparation; ``fit`` makes both on first use."""
+    if not path_exists(spark, join_path(out, "state", "_SUCCESS")):
+        prep, model = fit()
+        model.write().overwrite().save(join_path(out, "model"))
+        M.save_state(spark, join_path(out, "state"), prep, {"kind": "boosted"})
+    return M.load_state(spark, join_path(out, "state"))[0], kind.load(join_path(out, "model"))
+
+
 # ---------------------------------------------------------------- PD
 
 def pd_inputs(spark: SparkSession, root: str, seed: int = 42):
@@ -72,7 +80,9 @@ def _train_boosted(spark, root, n_trees=PD_TREES, depth=PD_DEPTH, prepared=None)
     table, inputs, prep = prepared or pd_inputs(spark, root)
     raw = M.Prep(inputs, prep.medians)
     data = raw.apply(table).select("loan_id", "default_flag", "split", *inputs).persist()
-    model = M.fit_pd_boosted(data.filter(F.col("split") == "train"), inputs, n_trees=n_trees, depth=depth)
+    _, model = _saved_trees(
+        spark, _model_root(spark, root, f"pd_{n_trees}_trees_{depth}_deep"), GBTClassificationModel,
+        lambda: (raw, M.fit_pd_boosted(data.filter(F.col("split") == "train"), inputs, n_trees=n_trees, depth=depth)))
     return data, inputs, raw, model
 
 
@@ -194,16 +204,18 @@ def lgd_beta_score(spark: SparkSession, root: str) -> DataFrame:
     return M.score_lgd_beta(frame, prep, res).select("loan_id", "lgd_beta")
 
 
-def _lgd_trees(train, n_trees, depth):
-    prep = M.Prep(M.LGD_INPUTS, ft.fit_medians(train, M.LGD_INPUTS))
-    model = M.fit_regression_trees(prep.apply(train), M.LGD_INPUTS, "lgd", n_trees, depth)
-    return prep, model
+def _regression_trees(spark, root, train, inputs, label, n_trees, depth):
+    def fit():
+        prep = M.Prep(inputs, ft.fit_medians(train, inputs))
+        return prep, M.fit_regression_trees(prep.apply(train), inputs, label, n_trees, depth)
+
+    return _saved_trees(spark, _model_root(spark, root, f"{label}_{n_trees}_trees_{depth}_deep"), GBTRegressionModel, fit)
 
 
 def lgd_boosted(spark: SparkSession, root: str, n_trees: int = LGD_TREES, depth: int = LGD_DEPTH) -> DataFrame:
     """Boosted-tree LGD of every loan, clipped to [.01, .99]."""
     frame, train, _ = _lgd_split(spark, root)
-    prep, model = _lgd_trees(train, n_trees, depth)
+    prep, model = _regression_trees(spark, root, train, M.LGD_INPUTS, "lgd", n_trees, depth)
     out = M.predict_value(model, prep.apply(frame), M.LGD_INPUTS, "__p")
     return out.select("loan_id", clip(F.col("__p"), *M.LGD_CLIP).alias("lgd_boosted"))
 
@@ -211,7 +223,7 @@ def lgd_boosted(spark: SparkSession, root: str, n_trees: int = LGD_TREES, depth:
 def _lgd_blend(spark, root, n_trees, depth):
     frame, train, test = _lgd_split(spark, root)
     bprep, bres = M.fit_lgd_beta(train)
-    tprep, tmodel = _lgd_trees(train, n_trees, depth)
+    tprep, tmodel = _regression_trees(spark, root, train, M.LGD_INPUTS, "lgd", n_trees, depth)
     b = M.score_lgd_beta(frame, bprep, bres).select("loan_id", "lgd_beta")
     t = M.predict_value(tmodel, tprep.apply(frame), M.LGD_INPUTS, "__p").select(
         "loan_id", clip(F.col("__p"), *M.LGD_CLIP).alias("lgd_boosted"))
@@ -284,8 +296,7 @@ def _ead_trees(spark, root, n_trees, depth, seed=42):
     frame = load_feature_table(spark, root).join(ft.holdout_split(book, seed, stratify=False), "loan_id")
     rows = frame.filter(F.col("ead").isNotNull())
     train = rows.filter(F.col("split") == "train")
-    prep = M.Prep(M.EAD_INPUTS, ft.fit_medians(train, M.EAD_INPUTS))
-    model = M.fit_regression_trees(prep.apply(train), M.EAD_INPUTS, "ead", n_trees, depth)
+    prep, model = _regression_trees(spark, root, train, M.EAD_INPUTS, "ead", n_trees, depth)
     pred = M.predict_value(model, prep.apply(frame), M.EAD_INPUTS, "ead_pred")
     return frame, pred
 

@@ -14,7 +14,7 @@ from riskbook.operators import capital as cap
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
 from riskbook.plans.sql_common import CLEAN_BOOK_CTE
-from riskbook.session import join_path, work_dir
+from riskbook.session import fresh_dir, input_fingerprint, join_path, work_dir
 from riskbook.sources import servicing
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.sources.scores import CHAMPION, read_scores, scored_book, select_run
@@ -112,7 +112,7 @@ def regulatory_capital_run(spark: SparkSession, root: str, model_name: str = CHA
                         cap.el_column().alias("el"), "risk_weight",
                         (F.col("ead_score") * F.col("risk_weight")).alias("rwa"),
                         ladders.letter_grade(F.col("pd_score")).alias("grade"))
-    out = out_root or join_path(work_dir(spark), "regulatory_capital", model_name)
+    out = out_root or fresh_dir(spark, "regulatory_capital", model_name)
     loans.write.mode("overwrite").parquet(join_path(out, "loan_capital"))
     loans = spark.read.parquet(join_path(out, "loan_capital"))
     cap.economic_capital(loans.withColumnRenamed("el", "__el"), by=["model_name", "scored_at"]) \
@@ -141,8 +141,7 @@ def servicing_feed_merge(spark: SparkSession, root: str, table_root: str | None
     """Merge the servicing feed into the status table and return the current table."""
     target = table_root or servicing_table_root(spark, root)
     feed = read_table(spark, root, "loan_months")
-    batch_id = hashlib.sha1("\n".join(sorted(feed.inputFiles())).encode()).hexdigest()[:16]
-    servicing.merge_batch(spark, target, feed, batch_id)
+    servicing.merge_batch(spark, target, feed, input_fingerprint(feed))
     return servicing.read_status(spark, target)
 
 
@@ -165,9 +164,8 @@ SERVICING_FEED_MERGE_SQL = "WITH " + SERVICING_STATUS_CTE + " SELECT * FROM stat
 
 
 def status_table(spark: SparkSession, root: str) -> DataFrame:
-    target = servicing_table_root(spark, root)
-    current = servicing.read_status(spark, target)
-    return current if current is not None else servicing_feed_merge(spark, root, target)
+    """The current status table, with reports merged that have landed since."""
+    return servicing_feed_merge(spark, root)
 
 
 def roll_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from riskbook.functions.text import trim_unicode
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
 from riskbook.plans.sql_common import CLEAN_BOOK_CTE
-from riskbook.session import join_path, work_dir
+from riskbook.session import fresh_dir, join_path
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.sources.scores import (CHALLENGER, CHAMPION, RUN_KEYS, earliest_run, read_scores,
                                      scored_book, select_run)
@@ -130,7 +130,7 @@ def hosmer_lemeshow(spark: SparkSession, root: str, n_groups: int = 10,
     """Hosmer-Lemeshow test of each stored PD run; the per-group detail is written beside it."""
     rows = pd_rows(spark, root)
     detail = V.hosmer_lemeshow_groups(rows, RUN_KEYS, n_groups)
-    path = detail_path or join_path(work_dir(spark), "validation", "hosmer_lemeshow_groups")
+    path = detail_path or fresh_dir(spark, "validation", "hosmer_lemeshow_groups")
     detail.write.mode("overwrite").parquet(path)
     return V.hosmer_lemeshow(rows, RUN_KEYS, n_groups, detail=spark.read.parquet(path))
 
@@ -180,7 +180,7 @@ def psi(spark: SparkSession, root: str, expected: tuple | None = None, actual: t
     e = select_run(scores, *expected) if expected else earliest_run(scores)
     a = select_run(scores, *actual) if actual else select_run(scores)
     bins = V.psi_bins(e, a, "pd_score", n_bins)
-    path = detail_path or join_path(work_dir(spark), "validation", "psi_bins")
+    path = detail_path or fresh_dir(spark, "validation", "psi_bins")
     bins.write.mode("overwrite").parquet(path)
     res = V.psi_from_bins(spark.read.parquet(path))
     ts = e.agg(F.max("scored_at").alias("expected_scored_at")).crossJoin(
@@ -208,13 +208,16 @@ FROM p
 
 
 def rating_pairs(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
-    """(loan_id, from_grade, to_grade) between two quarter-end snapshots (default the two latest)."""
+    """(loan_id, from_grade, to_grade) between two quarter-end snapshots.
+
+    The default for ``to_date`` is the latest snapshot, for ``from_date`` the one before ``to_date``.
+    """
     snaps = read_table(spark, root, "rating_snapshots").select(
         "loan_id", "as_of", F.upper(trim_unicode(F.col("grade"))).alias("grade")).distinct()
     if from_date is None or to_date is None:
-        dates = [r["as_of"] for r in snaps.select("as_of").distinct().orderBy(F.col("as_of").desc())
-                 .limit(2).collect()]
-        to_date, from_date = dates[0], dates[-1]
+        to_date = to_date or snaps.agg(F.max("as_of")).first()[0]
+        before = snaps.filter(F.col("as_of") < F.lit(to_date)).agg(F.max("as_of")).first()[0]
+        from_date = from_date or before or to_date
     snaps = snaps.filter(F.col("grade").isNotNull())
     f = snaps.filter(F.col("as_of") == F.lit(from_date)).select("loan_id", F.col("grade").alias("from_grade"))
     t = snaps.filter(F.col("as_of") == F.lit(to_date)).select("loan_id", F.col("grade").alias("to_grade"))
@@ -354,7 +357,7 @@ def model_validation_run(spark: SparkSession, root: str, model_name: str = CHAMP
     run = select_run(scores, model_name, scored_at)
     rows = scored_book(run, load_clean_book(spark, root))
     keys = RUN_KEYS
-    out = join_path(out_root or join_path(work_dir(spark), "validation"),
+    out = join_path(out_root or fresh_dir(spark, "validation"),
                     f"{model_name}_{str(scored_at).replace(' ', 'T').replace(':', '')}")
     disc = V.discrimination(rows, keys)
     ar = V.accuracy_ratio(rows, keys)

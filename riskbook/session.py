@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -44,10 +46,9 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; jobs need a shared folder on the cluster")
-    folder = tempfile.mkdtemp(prefix="riskbook-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskbook-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -62,6 +63,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of the Hadoop file system that holds it; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def input_fingerprint(df: DataFrame, *tags: str) -> str:
+    """Name for what is derived from a table's files: their paths, lengths and times, and the given tags."""
+    sc = df.sparkSession.sparkContext
+    marks = list(tags)
+    for uri in sorted(df.inputFiles()):
+        path = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(uri))
+        status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
+        marks.append(f"{uri} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(marks).encode()).hexdigest()[:16]
+
+
+def fresh_dir(spark: SparkSession, *names: str) -> str:
+    """A folder of its own for one result's details, so that later runs leave them alone."""
+    return join_path(work_dir(spark), *names, uuid.uuid4().hex)
+
+
 def join_path(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts if p)
 

@@ -14,14 +14,13 @@ so a run that stopped part way is simply written again.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.functions.text import normalise_category
-from riskbook.session import join_path, path_exists, work_dir
+from riskbook.session import input_fingerprint, join_path, path_exists, work_dir
 from riskbook.sources.tables import LOANS_SCHEMA, check_schema, read_table, table_path
 
 BOOK_FORMAT_VERSION = "1"
@@ -100,12 +99,6 @@ def quarantine(loans: DataFrame) -> DataFrame:
     return judged.filter(F.col("reject_reason").isNotNull()).select(*BOOK_COLUMNS, "reject_reason")
 
 
-def _fingerprint(df: DataFrame, tag: str) -> str:
-    files = sorted(df.inputFiles())
-    h = hashlib.sha1((tag + "\n" + BOOK_FORMAT_VERSION + "\n" + "\n".join(files)).encode())
-    return h.hexdigest()[:16]
-
-
 def ingest_loan_book(spark: SparkSession, feed_path: str, out_root: str | None = None) -> dict:
     """Validate, deduplicate and write the loan book; reuse a complete earlier output.
 
@@ -113,7 +106,7 @@ def ingest_loan_book(spark: SparkSession, feed_path: str, out_root: str | None =
     """
     raw = spark.read.parquet(feed_path)
     check_schema(raw.schema, LOANS_SCHEMA, "loans")
-    root = out_root or join_path(work_dir(spark), "loan_book", _fingerprint(raw, feed_path))
+    root = out_root or join_path(work_dir(spark), "loan_book", input_fingerprint(raw, BOOK_FORMAT_VERSION))
     book_path, quarantine_path = join_path(root, "book"), join_path(root, "quarantine")
     if (path_exists(spark, join_path(book_path, "_SUCCESS"))
             and path_exists(spark, join_path(quarantine_path, "_SUCCESS"))):
@@ -123,7 +116,7 @@ def ingest_loan_book(spark: SparkSession, feed_path: str, out_root: str | None =
      .select(*BOOK_COLUMNS, "reject_reason")
      .write.mode("overwrite").parquet(quarantine_path))
     (judged.filter(F.col("reject_reason").isNull()).select(*BOOK_COLUMNS)
-     .repartition("origination_quarter")
+     .hint("rebalance", "origination_quarter")
      .write.mode("overwrite").partitionBy("origination_quarter").parquet(book_path))
     return {"book": book_path, "quarantine": quarantine_path, "reused": False}
 

@@ -30,7 +30,7 @@ def select_run(scores: DataFrame, model_name: str = CHAMPION, scored_at=None,
     """Rows of one run: ``scored_at`` if given, else the latest (offset 0) or an earlier one."""
     mine = scores.filter(F.col("model_name") == F.lit(model_name))
     if scored_at is not None:
-        return mine.filter(F.col("scored_at") == F.lit(scored_at).cast("timestamp_ntz"))
+        return mine.filter(F.col("scored_at") == F.lit(str(scored_at)).cast("timestamp_ntz"))
     runs = mine.select("scored_at").distinct()
     if offset == 0:
         pick = runs.agg(F.max("scored_at").alias("__pick"))

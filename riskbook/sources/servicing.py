@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from riskbook.functions.ladders import dpd_bucket
 from riskbook.functions.text import normalise_category
-from riskbook.session import join_path, path_exists
+from riskbook.session import join_path, list_names, path_exists
 from riskbook.sources.tables import LOAN_MONTHS_SCHEMA, check_schema
 
 # Servicing statuses the status table accepts, after normalisation.
 VALID_STATUSES = ["current", "delinquent", "default", "charged_off", "paid_off"]
 STATUS_COLUMNS = ["loan_id", "month", "servicer_id", "days_past_due", "bucket", "status", "balance",
                   "scheduled_payment", "paid_amount", "reported_at"]
-MAX_VERSIONS = 100_000
 
 
 def normalise_reports(reports: DataFrame) -> DataFrame:
@@ -44,13 +43,9 @@ def latest_reports(reports: DataFrame) -> DataFrame:
 
 def current_version(spark: SparkSession, table_root: str) -> int | None:
     """The newest version whose write completed, or None for an empty table."""
-    v = 0
-    latest = None
-    while v < MAX_VERSIONS and path_exists(spark, join_path(table_root, f"v={v}")):
-        if path_exists(spark, join_path(table_root, f"v={v}", "_SUCCESS")):
-            latest = v
-        v += 1
-    return latest
+    versions = [int(n[2:]) for n in list_names(spark, table_root) if n.startswith("v=")]
+    return next((v for v in sorted(versions, reverse=True)
+                 if path_exists(spark, join_path(table_root, f"v={v}", "_SUCCESS"))), None)
 
 
 def read_status(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -77,9 +72,7 @@ def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, batch_id
     v = current_version(spark, table_root)
     merged = incoming if v is None else read_status(spark, table_root).unionByName(incoming)
     nxt = 0 if v is None else v + 1
-    while path_exists(spark, join_path(table_root, f"v={nxt}", "_SUCCESS")):
-        nxt += 1
-    (latest_reports(merged).repartition("month").write.mode("overwrite")
+    (latest_reports(merged).hint("rebalance", "month").write.mode("overwrite")
      .parquet(join_path(table_root, f"v={nxt}")))
     if batch_id is not None:
         spark.createDataFrame([(batch_id, nxt)], "batch_id string, version int") \
