@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from riskbook.functions import ladders
 from riskbook.functions.text import trim_unicode
+from riskbook.operators import derivations as dv
+from riskbook.operators import features as ft
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
-from riskbook.plans.sql_common import CLEAN_BOOK_CTE
+from riskbook.plans.book_queries import REALIZED_LOSS_SQL, RISK_BANDS_SQL
+from riskbook.plans.sql_common import CLEAN_BOOK_CTE, DERIVED_CTE
 from riskbook.session import fresh_dir, join_path
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.sources.scores import (CHALLENGER, CHAMPION, RUN_KEYS, earliest_run, read_scores,
@@ -397,3 +400,57 @@ def validation_summary(result: DataFrame) -> DataFrame:
                        F.col(m).cast("string").alias("text_value")) for t, ms in txt.items() for m in ms]
     return result.select(*RUN_KEYS, F.explode(F.array(*items)).alias("__r")).select(*RUN_KEYS, "__r.*")
 
+
+
+def lgd_by_collateral(spark: SparkSession, root: str) -> DataFrame:
+    """Realised against predicted LGD of each stored run by security and loan-to-value band."""
+    book = dv.with_loan_derivations(load_clean_book(spark, root))
+    value = F.col("property_value")
+    segment = F.when(value.isNull(), "unknown").when(value > 0, "secured").otherwise("unsecured")
+    book = book.select("loan_id", "default_flag", "lgd", segment.alias("segment"),
+                       ft.band_columns()["ltv_bin"].alias("ltv_band"))
+    rows = scored_book(read_scores(spark, root), book, ("default_flag", "lgd", "segment", "ltv_band"),
+                       require=("lgd_score",)).filter((F.col("default_flag") == 1) & F.col("lgd").isNotNull())
+    keys = [*RUN_KEYS, "segment", "ltv_band"]
+    return V.lgd_accuracy(rows, keys).select(*keys, "n", "mean_lgd_actual", "mean_lgd_predicted", "rmse", "mae")
+
+
+LGD_BY_COLLATERAL_SQL = f"WITH {DERIVED_CTE}" + """,
+r AS (SELECT s.model_name, s.scored_at, s.lgd_score AS p, d.lgd AS a,
+        CASE WHEN d.property_value IS NULL THEN 'unknown' WHEN d.property_value > 0 THEN 'secured' ELSE 'unsecured' END
+          AS segment,
+        b.ltv_bin AS ltv_band
+      FROM model_scores s JOIN derived d USING (loan_id) JOIN (""" + RISK_BANDS_SQL + """) b USING (loan_id)
+      WHERE d.default_flag = 1 AND d.lgd IS NOT NULL AND s.lgd_score IS NOT NULL)
+SELECT model_name, scored_at, segment, ltv_band, count(*) AS n, round_even(avg(a) * 1e4, 0) / 1e4 AS mean_lgd_actual,
+  round_even(avg(p) * 1e4, 0) / 1e4 AS mean_lgd_predicted, round_even(sqrt(avg(pow(a - p, 2))) * 1e4, 0) / 1e4 AS rmse,
+  round_even(avg(abs(a - p)) * 1e4, 0) / 1e4 AS mae
+FROM r GROUP BY ALL
+"""
+
+
+def expected_loss_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Expected loss of each stored run against the loss that its loans made, per purpose and in total."""
+    book = load_clean_book(spark, root)
+    book = book.withColumn("loss_amount", dv.realized_loss_columns()["loss_amount"])
+    rows = scored_book(read_scores(spark, root), book, ("purpose", "loss_amount"),
+                       require=("pd_score", "lgd_score", "ead_score")).filter(F.col("loss_amount").isNotNull())
+    rows = rows.withColumn("el", F.col("pd_score") * F.col("lgd_score") * F.col("ead_score"))
+    parts = rows.groupBy(*RUN_KEYS, "purpose").agg(
+        F.count(F.lit(1)).alias("n_loans"), F.sum("el").alias("expected_loss"),
+        F.sum("loss_amount").alias("realized_loss"))
+    total = parts.groupBy(*RUN_KEYS).agg(*[F.sum(c).alias(c) for c in ("n_loans", "expected_loss", "realized_loss")])
+    both = parts.unionByName(total.withColumn("purpose", F.lit("ALL")))
+    return both.withColumn("realized_to_expected", F.when(
+        F.col("expected_loss") != 0, F.col("realized_loss") / F.col("expected_loss")))
+
+
+EXPECTED_LOSS_BACKTEST_SQL = f"WITH {CLEAN_BOOK_CTE}" + """,
+r AS (SELECT s.model_name, s.scored_at, b.purpose, pd_score * lgd_score * ead_score AS el, l.loss_amount
+      FROM model_scores s JOIN book b USING (loan_id) JOIN (""" + REALIZED_LOSS_SQL + """) l USING (loan_id)
+      WHERE pd_score * lgd_score * ead_score IS NOT NULL AND l.loss_amount IS NOT NULL),
+a AS (SELECT * FROM r UNION ALL SELECT model_name, scored_at, 'ALL', el, loss_amount FROM r)
+SELECT model_name, scored_at, purpose, count(*) AS n_loans, sum(el) AS expected_loss, sum(loss_amount) AS realized_loss,
+  CASE WHEN sum(el) <> 0 THEN sum(loss_amount) / sum(el) END AS realized_to_expected
+FROM a GROUP BY ALL
+"""
