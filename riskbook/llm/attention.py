@@ -107,8 +107,8 @@ class Attention:
         token = np.take(tables[0], read, axis=0)
         token += tables[1]
         x, query, key, value = np.split(token, [WIDTH, WIDTH + LOOK, WIDTH + 2 * LOOK], axis=2)
-        looks = np.matmul(query, key.transpose(0, 2, 1))
-        np.exp(np.minimum(looks, HIGHEST, out=looks), out=looks)
+        looks = np.matmul(query, np.ascontiguousarray(key.transpose(0, 2, 1)))
+        _exponentials(looks)
         looks *= MASK
         looks /= (looks @ ONES[:WINDOW])[:, :, None]
         seen = np.matmul(looks, value)
@@ -158,11 +158,17 @@ class Attention:
         }
 
 
+def _exponentials(logits: np.ndarray) -> None:
+    """Replace logits by their exponentials; a maximum is found faster than all are cut."""
+    if logits.max() > HIGHEST:
+        np.minimum(logits, HIGHEST, out=logits)
+    np.exp(logits, out=logits)
+
+
 def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log probability of each row's chosen column; leaves the exponentials in ``logits``."""
-    np.minimum(logits, HIGHEST, out=logits)
-    picked = logits[np.arange(len(chosen)), chosen]
-    np.exp(logits, out=logits)
+    picked = np.minimum(logits[np.arange(len(chosen)), chosen], HIGHEST)
+    _exponentials(logits)
     return picked - np.log(logits @ ONES)
 
 
