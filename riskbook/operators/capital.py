@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions import ladders
-from riskbook.functions.numeric import lit
 from riskbook.functions.risk import (asset_correlation, downturn_lgd, scenario_lgd, scenario_pd,
                                      with_irb_risk_weight, with_pit_to_ttc, with_ttc_to_pit)
 from riskbook.operators.ordered import exact_quantiles
@@ -223,6 +222,3 @@ def factor_stress_pd(scores: DataFrame, stress_z: float = -2.0, by=RUN_KEYS) ->
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("pd_score").alias("mean_pd"),
                                  F.avg("__base").alias("mean_pit_base"),
                                  F.avg("__stress").alias("mean_pit_stressed"))
-
-
-__all__ = ["lit"]

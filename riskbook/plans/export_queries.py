@@ -1,9 +1,9 @@
 """The whole risk chain on one loan book, exported as one nested results document.
 
-The run trains the PD, LGD and EAD models on the clean book, validates the
-latest stored champion PD run against realised defaults, computes capital per
-grade, economic capital and the macro stress scenarios for that run, and
-writes every summary as a section of one JSON document. Each section is a
+The run trains the PD, LGD and EAD models on the clean book, carries the new PD
+model's scores into economic capital and the macro stress scenarios, and does
+the same for the latest stored champion run, which is also validated against
+realised defaults. It writes every summary as a section of one JSON document. Each section is a
 small summary table (per model, per grade, per scenario); the per-loan
 tables stay as Parquet beside the document.
 """
@@ -15,19 +15,53 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbook.functions.risk import with_irb_risk_weight
+from riskbook.operators import capital as cap
 from riskbook.operators import features as ft
 from riskbook.plans import model_queries as mq
 from riskbook.plans import report_queries as rq
 from riskbook.plans import validation_queries as vq
-from riskbook.session import join_path, work_dir
+from riskbook.session import fresh_dir, join_path, work_dir
 from riskbook.sources.export import export_results
 from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.sources.scores import CHAMPION
-from riskbook.sources.tables import table_path
+from riskbook.sources.tables import read_table, table_path
 from riskbook.operators import derivations as dv
 
 
+#: Loss severity of loans without a realised one.
+ASSUMED_LGD = 0.45
+
+
+def capital_inputs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """PD of the chosen PD model, loss severity and exposure of every loan in the book.
+
+    Written as ``loan_inputs`` under ``out_root``, with the results that follow from
+    them beside it: ``capital`` (expected loss and risk-weighted assets),
+    ``economic_capital`` and ``stress_scenarios``.
+    """
+    out = out_root or fresh_dir(spark, "capital_inputs")
+    severity = F.when(F.col("default_flag") == 1, F.col("lgd"))
+    book = load_clean_book(spark, root).select(
+        "loan_id", F.coalesce(severity, F.lit(ASSUMED_LGD)).alias("lgd"), "ead")
+    mq.pd_score(spark, root).select("loan_id", "pd").join(book, "loan_id").select(
+        "loan_id", "pd", "lgd", "ead").write.mode("overwrite").parquet(join_path(out, "loan_inputs"))
+    inputs = spark.read.parquet(join_path(out, "loan_inputs"))
+    scores = inputs.withColumnsRenamed({"pd": "pd_score", "lgd": "lgd_score", "ead": "ead_score"})
+    weighted = with_irb_risk_weight(scores, "pd_score", "lgd_score", "risk_weight", 2.5)
+    results = {
+        "capital": weighted.agg(F.avg("pd_score").alias("mean_pd"), F.sum("ead_score").alias("total_exposure"),
+                                F.sum(cap.el_column()).alias("total_el"),
+                                F.sum(F.col("ead_score") * F.col("risk_weight")).alias("total_rwa")),
+        "economic_capital": cap.economic_capital(scores, by=[]),
+        "stress_scenarios": cap.stress_scenarios(scores, read_table(spark, root, "macro_scenarios")),
+    }
+    for name, result in results.items():
+        result.write.mode("overwrite").parquet(join_path(out, name))
+    return inputs
+
+
 def _run_folder(spark: SparkSession, root: str) -> str:
     fp = hashlib.sha1(table_path(root, "loans").encode()).hexdigest()[:16]
     return join_path(work_dir(spark), "risk_runs", fp)
@@ -46,6 +80,8 @@ def risk_run_export(spark: SparkSession, root: str, out_root: str | None = None,
     out = out_root or _run_folder(spark, root)
     book = load_clean_book(spark, root)
     capital = rq.regulatory_capital_run(spark, root, model_name, out_root=join_path(out, "capital"))
+    new_model = join_path(out, "new_model")
+    capital_inputs(spark, root, new_model)
     sections = {
         "portfolio": dv.portfolio_summary(book, None),
         "features": feature_section(load_feature_table(spark, root)),
@@ -56,5 +92,7 @@ def risk_run_export(spark: SparkSession, root: str, out_root: str | None = None,
         "capital_by_grade": capital,
         "economic_capital": spark.read.parquet(join_path(out, "capital", "economic_capital")),
         "stress_scenarios": spark.read.parquet(join_path(out, "capital", "stress_scenarios")),
+        **{f"new_model_{name}": spark.read.parquet(join_path(new_model, name))
+           for name in ("capital", "economic_capital", "stress_scenarios")},
     }
     return export_results(spark, sections, join_path(out, "results.json"))

@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskbook.operators import models as M
@@ -11,6 +12,7 @@ from riskbook.plans import export_queries as xq
 from riskbook.plans import model_queries as mq
 from riskbook.session import join_path, work_dir
 from riskbook.sources.export import nested_document
+from riskbook.sources.loan_book import load_clean_book
 from riskbook.streaming import applications as ap
 
 
@@ -42,7 +44,8 @@ def test_risk_run_export_writes_every_section(spark, small_root):
     doc = xq.risk_run_export(spark, small_root, out_root=out).collect()
     assert len(doc) == 1
     sections = ["portfolio", "features", "pd_models", "lgd_model", "ead_model", "validation",
-                "capital_by_grade", "economic_capital", "stress_scenarios"]
+                "capital_by_grade", "economic_capital", "stress_scenarios", "new_model_capital",
+                "new_model_economic_capital", "new_model_stress_scenarios"]
     assert list(doc[0].asDict()) == sections
     files = [f for f in os.listdir(join_path(out, "results.json")) if f.endswith(".json")]
     with open(join_path(join_path(out, "results.json"), files[0])) as fh:
@@ -53,6 +56,26 @@ def test_risk_run_export_writes_every_section(spark, small_root):
     assert {r["scenario"] for r in written["stress_scenarios"]} >= {"baseline", "adverse"}
 
 
+def test_capital_follows_the_chosen_pd_model(spark, small_root, monkeypatch):
+    def run():
+        out = tempfile.mkdtemp(prefix="capital-", dir=work_dir(spark))
+        loans = xq.capital_inputs(spark, small_root, out).toPandas().set_index("loan_id")
+        return loans, spark.read.parquet(join_path(out, "capital")).first()
+
+    book = load_clean_book(spark, small_root).select("loan_id", "default_flag", "lgd", "ead").toPandas()
+    book = book.set_index("loan_id")
+    monkeypatch.setattr(xq.mq, "pd_score", lambda s, root: load_clean_book(s, root).select(
+        "loan_id", F.lit(0.02).alias("pd")))
+    loans, low = run()
+    realised = book["lgd"].where(book["default_flag"] == 1).fillna(0.45)
+    assert len(loans) == len(book) and (loans["lgd"] == realised[loans.index]).all()
+    assert low["total_el"] == pytest.approx((0.02 * realised * book["ead"]).sum())
+    monkeypatch.setattr(xq.mq, "pd_score", lambda s, root: load_clean_book(s, root).select(
+        "loan_id", F.lit(0.04).alias("pd")))
+    high = run()[1]
+    assert high["total_el"] == pytest.approx(2 * low["total_el"]) and high["total_rwa"] > low["total_rwa"]
+
+
 def test_application_stream_resumes_without_loss_or_doubling(spark, odd_root):
     src = join_path(odd_root, "applications.parquet")
     run = tempfile.mkdtemp(prefix="apps-", dir=work_dir(spark))
