@@ -206,7 +206,9 @@ def score_documents(docs: DataFrame, usable: Column, vocabulary: str, id_col: st
     parts = rows.mapInArrow(run, "row long, word binary, spelled double, sums struct<"
                                  f"id: {kind.simpleString()}, n_tokens: long, n_known: long, base: double, score: double>")
     n = F.coalesce("n", F.lit(0))
-    score = mixed(F.col("spelled"), n / F.lit(max(total, 1)), lambda a, b: F.pow(F.lit(a), b), F.log10)
+    known = mixed(F.col("spelled"), n / F.lit(max(total, 1)), lambda a, b: F.pow(F.lit(a), b), F.log10)
+    # The probability of a long unseen word is too small for a double, but its logarithm isn't.
+    score = F.when(n > 0, known).otherwise(F.col("spelled") + math.log10(SPELLED))
     met = parts.join(counts, "word", "left").select(
         "row", "sums.id", "sums.n_tokens", F.coalesce("sums.n_known", (n > 0).cast("long")).alias("n_known"),
         F.coalesce("sums.base", F.log10(n + 1)).alias("base"), F.coalesce("sums.score", score).alias("score"))

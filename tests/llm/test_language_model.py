@@ -65,3 +65,17 @@ def test_scores_of_documents(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(c > 0 for c in own), size)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
     assert score_documents(docs.limit(0), usable, subword_vocabulary()).collect() == []
+
+
+def test_long_unseen_words_count_in_full(spark):
+    rng = random.Random(4)
+    held_out = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2][:3]
+    # Made-up words without spaces, as encoded data has them.
+    word = "".join(rng.choices("bcdfghjklmnpqrstvwxz0123456789", k=4000))
+    texts = dict(zip(held_out, ["stone", f"stone {word[:2000]}", f"stone {word}"]))
+    docs = spark.createDataFrame([(i, texts.get(i, "the stone of the river")) for i in range(100)],
+                                 "doc_id long, text string")
+    found = score_documents(docs, fold(F.col("doc_id"), 7) != 2, subword_vocabulary()).collect()
+    scores = {r.id: r.score for r in found}
+    short, long, longest = (scores[i] for i in held_out)
+    assert longest < 1.5 * long < 1.5 * (short - 500)
