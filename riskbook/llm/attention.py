@@ -18,7 +18,7 @@ SIDE = 64
 SUBWORDS = SIDE * SIDE
 WINDOW = 16
 #: Subwords at a window's start that only serve as context, except in the first window.
-CONTEXT = 2
+CONTEXT = 3
 WIDTH = 32
 #: Width of the queries and keys.
 LOOK = 16

@@ -30,6 +30,14 @@ def test_next_subword_probabilities_add_up_and_ignore_what_follows():
     assert np.allclose(model.log_probabilities(changed, following, np.array([20]))[:10], both[:10], atol=1e-5)
 
 
+def test_windows_score_every_subword_once_after_at_least_four():
+    for length in (1, 3, 4, 16, 17, 18, 100):
+        places, scored = attention.windows(length)
+        assert sorted(places[scored]) == list(range(length))
+        read = np.broadcast_to(np.arange(1, attention.WINDOW + 1), places.shape)
+        assert (read >= np.minimum(places + 1, 4))[scored].all()
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(2)
     model = attention.Attention.start(np.ones(attention.SUBWORDS))
