@@ -9,6 +9,7 @@ as context, and every subword is scored in one window only.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +30,7 @@ TRAIN_WINDOWS = 200_000
 EPOCHS = 3
 TRAIN_BATCH = 256
 RATE = 0.04
-#: Larger logits are cut to this, which keeps the exponentials finite.
+#: Logits are cut to this size, which keeps the exponentials and their inverse sums finite.
 HIGHEST = 60.0
 ONES = np.ones(SIDE, dtype=np.float32)
 MASK = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
@@ -126,14 +127,15 @@ class Attention:
                  "gated": gated, "blocks": block_logits, "inners": inner_logits, "block": block, "inner": inner}
         return logs.reshape(following.shape), state
 
-    def gradients(self, read: np.ndarray, following: np.ndarray, counted: np.ndarray
-                  ) -> tuple[float, dict[str, np.ndarray]]:
+    def gradients(self, read: np.ndarray, following: np.ndarray, counted: np.ndarray,
+                  tables: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss of the counted places and its gradient for every weight."""
         w = self.weights
-        logs, s = self._forward(read, following, self._tables())
+        logs, s = self._forward(read, following, tables or self._tables())
         rows, share = np.arange(read.size), (counted / counted.sum()).astype(np.float32).reshape(-1, 1)
-        d_blocks = s["blocks"] / s["blocks"].sum(axis=1, keepdims=True)
-        d_inners = s["inners"] / s["inners"].sum(axis=1, keepdims=True)
+        d_blocks, d_inners = s["blocks"], s["inners"]
+        d_blocks /= (d_blocks @ ONES)[:, None]
+        d_inners /= (d_inners @ ONES)[:, None]
         d_blocks[rows, s["block"]] -= 1
         d_inners[rows, s["inner"]] -= 1
         d_blocks *= share
@@ -147,27 +149,28 @@ class Attention:
         d_key = np.matmul(d_looks.transpose(0, 2, 1), s["query"])
         d_x = d_seen + d_query @ w["query"].T + d_key @ w["key"].T + d_value @ w["value"].T
         flat = s["x"].reshape(-1, WIDTH).T
+        in_block = np.take(np.eye(SIDE, dtype=np.float32), s["block"], axis=0).T
         return -float((logs.reshape(-1, 1) * share).sum()), {
             "subword": _sums_by(read.ravel(), d_x.reshape(-1, WIDTH), SUBWORDS),
             "place": d_x.sum(axis=0),
             "query": flat @ d_query.reshape(-1, LOOK), "key": flat @ d_key.reshape(-1, LOOK),
             "value": flat @ d_value.reshape(-1, WIDTH),
             "block": s["seen"].T @ d_blocks, "block_offset": d_blocks.sum(axis=0),
-            "gate": _sums_by(s["block"], d_gated * s["seen"], SIDE),
-            "inner": s["gated"].T @ d_inners, "inner_offset": _sums_by(s["block"], d_inners, SIDE),
+            "gate": in_block @ (d_gated * s["seen"]),
+            "inner": s["gated"].T @ d_inners, "inner_offset": in_block @ d_inners,
         }
 
 
 def _exponentials(logits: np.ndarray) -> None:
-    """Replace logits by their exponentials; a maximum is found faster than all are cut."""
-    if logits.max() > HIGHEST:
-        np.minimum(logits, HIGHEST, out=logits)
+    """Replace logits by their exponentials; the extremes are found faster than all are cut."""
+    if logits.max() > HIGHEST or logits.min() < -HIGHEST:
+        np.clip(logits, -HIGHEST, HIGHEST, out=logits)
     np.exp(logits, out=logits)
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log probability of each row's chosen column; leaves the exponentials in ``logits``."""
-    picked = np.minimum(logits[np.arange(len(chosen)), chosen], HIGHEST)
+    picked = np.clip(logits[np.arange(len(chosen)), chosen], -HIGHEST, HIGHEST)
     _exponentials(logits)
     return picked - np.log(logits @ ONES)
 
@@ -176,6 +179,28 @@ def _sums_by(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(keys, column, size) for column in values.T], axis=1).astype(np.float32)
 
 
+class Adam:
+    """Moves a model's weights against their gradients, by steps that running means of these scale."""
+
+    def __init__(self, model: Attention):
+        self.model, self.taken = model, 0
+        self.first, self.second = dict.fromkeys(model.weights, 0), dict.fromkeys(model.weights, 0)
+
+    def step(self, gradients: dict[str, np.ndarray], rate: float) -> None:
+        self.taken += 1
+        size = rate * np.sqrt(1 - 0.99 ** self.taken) / (1 - 0.9 ** self.taken)
+        for name, g in gradients.items():
+            m = self.first[name] = 0.9 * self.first[name] + 0.1 * g
+            v = self.second[name] = 0.99 * self.second[name] + 0.01 * g * g
+            self.model.weights[name] -= (size * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
+
+
+def examples(order: np.ndarray, text: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of the subwords read and of those that follow, and whether each is scored there."""
+    places, scored = windows(len(text) + 1)
+    return order[np.concatenate([[end], text])][places], order[np.concatenate([text, [end]])][places], scored
+
+
 def train(texts: list[np.ndarray], end: int, seed: int = 0) -> Attention:
     """Fit the model by Adam on sequences of subwords, each followed by ``end``.
 
@@ -186,22 +211,45 @@ def train(texts: list[np.ndarray], end: int, seed: int = 0) -> Attention:
     model, rng = Attention.start(counts, seed), np.random.default_rng(seed)
     if not texts:
         return model
-    read, following, counted = [], [], []
-    for text in texts:
-        places, scored = windows(len(text) + 1)
-        read.append(model.order[np.concatenate([[end], text])][places])
-        following.append(model.order[np.concatenate([text, [end]])][places])
-        counted.append(scored)
+    read, following, counted = zip(*(examples(model.order, text, end) for text in texts))
     drawn = rng.permutation(sum(map(len, read)))[:TRAIN_WINDOWS]
     read, following, counted = (np.concatenate(x)[drawn] for x in (read, following, counted))
     batches = -(-len(read) // TRAIN_BATCH)
-    first, second = dict.fromkeys(model.weights, 0), dict.fromkeys(model.weights, 0)
+    adam = Adam(model)
     for step in range(EPOCHS * batches):
         own = slice(step % batches, None, batches)
         _, gradients = model.gradients(read[own], following[own], counted[own])
-        size = RATE * (1 - step / (EPOCHS * batches)) * np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
-        for name, g in gradients.items():
-            m = first[name] = 0.9 * first[name] + 0.1 * g
-            v = second[name] = 0.99 * second[name] + 0.01 * g * g
-            model.weights[name] -= (size * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
+        adam.step(gradients, RATE * (1 - step / (EPOCHS * batches)))
     return model
+
+
+def gradient_sums(model: Attention, texts: Iterable[np.ndarray], end: int) -> np.ndarray:
+    """Number of subwords scored in all windows of the texts, and the sums of their gradients for all weights in turn."""
+    sums, tables = np.zeros(1 + sum(w.size for w in model.weights.values())), model._tables()
+
+    def add(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        read, following, counted = map(np.concatenate, zip(*held))
+        for i in range(0, len(read), TRAIN_BATCH):
+            own = slice(i, i + TRAIN_BATCH)
+            n = counted[own].sum()
+            _, gradients = model.gradients(read[own], following[own], counted[own], tables)
+            sums[0] += n
+            sums[1:] += n * np.concatenate([gradients[name].ravel() for name in model.weights])
+
+    held, size = [], 0
+    for text in texts:
+        held.append(examples(model.order, text, end))
+        size += len(held[-1][0])
+        if size >= 8 * TRAIN_BATCH:
+            add(held)
+            held, size = [], 0
+    if held:
+        add(held)
+    return sums
+
+
+def mean_gradients(model: Attention, sums: np.ndarray) -> dict[str, np.ndarray]:
+    """The gradient of each weight for the mean loss, from added ``gradient_sums``."""
+    ends = np.cumsum([w.size for w in model.weights.values()])
+    parts = np.split(sums[1:] / sums[0], ends[:-1])
+    return {name: part.reshape(w.shape) for (name, w), part in zip(model.weights.items(), parts)}

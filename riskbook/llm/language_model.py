@@ -2,8 +2,8 @@
 
 A word's probability mixes two parts: a small self-attention model that spells
 the word by its subwords after those before it, and the word's share of all
-training tokens. The attention model is fitted on a bounded sample; the word
-counts cover every training document. Counts of frequent words travel with the
+training tokens. Both learn from every training document; a sample only gives
+the attention model's first weights. Counts of frequent words travel with the
 tasks; only the rarer words of a text are shuffled to meet their counts.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import math
+import operator
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,8 +26,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from riskbook.llm import attention
 from riskbook.llm.tables import save
 
-#: Documents that the attention model is fitted on at most: those with the smallest hashes of their ids.
-TRAIN_DOCS = 2_500
+#: Documents that give the attention model's first weights at most: those with the smallest hashes of their ids.
+START_DOCS = 2_500
+#: Parts of the documents that each move the weights once, and the first step size.
+STEPS = 24
+STEP_RATE = 0.01
 #: Frequent words whose counts every task holds, and the length in bytes of the longest of them.
 FREQUENT = 200_000
 LONGEST_FREQUENT = 64
@@ -123,13 +127,59 @@ def word_log10(model: attention.Attention, words: _Words, texts: list[list[bytes
 
 def train_model(docs: DataFrame, usable: Column, vocabulary: str, id_col: str = "doc_id",
                 text_col: str = "text") -> attention.Attention:
-    """Fit the attention model on a bounded sample of the usable documents."""
+    """Fit the attention model on all usable documents, from weights that a sample of them gives."""
     chosen = docs.where(usable & F.col(id_col).isNotNull()).select(F.col(id_col).alias("chosen")).orderBy(
-        F.xxhash64("chosen")).limit(TRAIN_DOCS)
+        F.xxhash64("chosen")).limit(START_DOCS)
     rows = docs.select(F.col(id_col).alias("chosen"), F.col(text_col).cast("binary").alias("text"))
     texts = rows.join(F.broadcast(chosen), "chosen").toArrow().sort_by("chosen")["text"]
     words = _Words(subwords(vocabulary), {})
-    return attention.train([_spell(words, [tokens(t.as_py())])[2][:-1] for t in texts], END)
+    model = attention.train([_spell(words, [tokens(t.as_py())])[2][:-1] for t in texts], END)
+    return refine(model, docs.where(usable), vocabulary, id_col, text_col)
+
+
+def refine(model: attention.Attention, docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
+           text_col: str = "text") -> attention.Attention:
+    """Move the weights by the gradients of all documents, summed over Spark's partitions.
+
+    The documents are dealt into ``STEPS`` parts by hash, and each part makes one step.
+    """
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = subwords(vocabulary)
+        words = _Words(encoding, {})
+        for batch in batches:
+            spelled = []
+            for text in batch.column(1):
+                if len(words) > REMEMBERED:
+                    words = _Words(encoding, {})
+                spelled.append(_spell(words, [tokens(text.as_py())])[2][:-1].astype("<u2").tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spelled, pa.binary())],
+                                             names=["part", "subwords"])
+
+    dealt = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(STEPS)).alias("part"),
+                        F.col(text_col).cast("binary").alias("text"))
+    spelled = save(dealt.mapInArrow(spell, "part long, subwords binary"))
+    adam = attention.Adam(model)
+    for step in range(STEPS):
+        sums = _gradient_sums(model, spelled.where(F.col("part") == step).select("subwords"))
+        if sums[0]:
+            adam.step(attention.mean_gradients(model, sums), STEP_RATE * (1 - step / STEPS))
+    return model
+
+
+def _gradient_sums(model: attention.Attention, spelled: DataFrame) -> np.ndarray:
+    """Sums over all texts, given as packed subwords; partitions are added up in a tree."""
+    shared = spelled.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (np.frombuffer(t.as_py(), "<u2") for batch in batches for t in batch.column(0))
+        sums = attention.gradient_sums(shared.value, texts, END)
+        if sums[0]:
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+
+    parts = spelled.mapInArrow(run, "sums binary").rdd.map(lambda row: np.frombuffer(row[0]))
+    sums = parts.treeAggregate(np.zeros(1), operator.add, operator.add)
+    shared.destroy()
+    return sums
 
 
 def mixed(log10_spelled, share, power, log10):

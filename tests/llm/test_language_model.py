@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskbook.llm import attention
+from riskbook.llm import attention, language_model
 from riskbook.llm.language_model import score_documents
 from riskbook.llm.queries import subword_vocabulary
 from riskbook.llm.tables import fold
@@ -87,3 +87,38 @@ def test_long_unseen_words_count_in_full(spark):
     scores = {r.id: r.score for r in found}
     short, long, longest = (scores[i] for i in held_out)
     assert longest < 1.5 * long < 1.5 * (short - 500)
+
+
+def test_attention_learns_from_documents_beyond_the_first_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "START_DOCS", 10)
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["the", "of", "stone", "river"], k=40)) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    first = {r.doc_id for r in docs.orderBy(F.xxhash64("doc_id")).limit(10).collect()}
+    other = F.when(F.col("doc_id").isin(first), F.col("text")).otherwise("entirely different words")
+    usable = F.lit(True)
+    model, changed = (language_model.train_model(d, usable, subword_vocabulary())
+                      for d in (docs, docs.withColumn("text", other)))
+    words = language_model._Words(language_model.subwords(subword_vocabulary()), {})
+    new = [language_model.tokens(b"entirely different words")]
+    assert language_model.word_log10(changed, words, new)[1].sum() > language_model.word_log10(model, words, new)[1].sum()
+
+
+def test_gradients_add_up_over_partitions(spark):
+    rng = np.random.default_rng(3)
+    model = attention.Attention.start(np.ones(attention.SUBWORDS))
+    texts = [rng.integers(0, attention.SUBWORDS, n).astype("<u2") for n in (0, 1, 15, 16, 300, 9000)]
+    rows = spark.createDataFrame([(t.tobytes(),) for t in texts], "subwords binary").repartition(4)
+    found = language_model._gradient_sums(model, rows)
+    assert found[0] == sum(len(t) + 1 for t in texts)
+    assert np.allclose(found, attention.gradient_sums(model, texts, language_model.END), rtol=1e-3, atol=1e-2)
+    assert language_model._gradient_sums(model, rows.limit(0))[0] == 0
+
+
+def test_extreme_weights_give_finite_probabilities():
+    rng = np.random.default_rng(5)
+    model = attention.Attention.start(np.ones(attention.SUBWORDS))
+    for name in ("query", "key", "block"):
+        model.weights[name] *= 1000
+    read = rng.integers(0, attention.SUBWORDS, 200)
+    assert np.isfinite(model.log_probabilities(read, np.roll(read, -1), np.array([200]))).all()
