@@ -92,8 +92,10 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     index = build_index(docs, terms, id_col, text_col)
 
     rare = small(save(_rarest(placed, index, 1 if slop else RAREST)))
-    aligned = index.join(rare, "term").select(
-        "doc", "item", (F.col("position") - F.col("at")).alias("shift"), "needed")
+    # The rarest word may itself stand up to slop places from where the phrase has it.
+    shift = F.col("position") - F.col("at")
+    shifts = F.explode(F.sequence(shift - slop, shift + slop)) if slop else shift
+    aligned = index.join(rare, "term").select("doc", "item", shifts.alias("shift"), "needed")
     aligned = save(aligned.groupBy("doc", "item", "shift").agg(
         F.count(F.lit(1)).alias("met"), F.max("needed").alias("needed")).where("met >= needed")
         .select("doc", "item", "shift"))

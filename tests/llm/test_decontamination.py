@@ -93,3 +93,30 @@ def test_proximity_finds_phrases_with_an_added_word(spark):
     near, _ = find_passages(*tables, slop=1)
     assert {r.doc for r in exact.select("doc").distinct().collect()} == {1}
     assert {r.doc for r in near.select("doc").distinct().collect()} == {1, 2}
+
+
+def test_proximity_matches_a_search_of_every_alignment(spark):
+    rng = random.Random(12)
+    vocabulary = ["the", "of"] * 5 + [f"w{i}" for i in range(30)]
+    items = [(i, rng.choices(vocabulary, k=n)) for i, n in enumerate([13, 16, 20, 3, 1])]
+    docs = [(0, [items[0][1][1], items[0][1][0], *items[0][1][2:]])]
+    for i in range(1, 40):
+        passage = list(rng.choice(items)[1])
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(passage))
+            passage[at:at + 2] = passage[at:at + 2][::-1]
+        docs.append((i, rng.choices(vocabulary, k=rng.randint(0, 9)) + passage + rng.choices(vocabulary, k=3)))
+    tables = frames(spark, [(i, " ".join(t)) for i, t in docs], [(i, " ".join(t)) for i, t in items])
+    for slop in (1, 2):
+        every = set()
+        for doc, own in docs:
+            for item, passage in items:
+                size = min(WINDOW, len(passage))
+                for start in range(len(passage) - size + 1):
+                    for place in range(-size - slop, len(own) + slop):
+                        if all(passage[start + k] in own[max(place + k - slop, 0):max(place + k + slop + 1, 0)]
+                               for k in range(size)):
+                            every |= {(doc, item, place + k) for k in range(size)}
+        hits, _ = find_passages(*tables, slop=slop)
+        assert {(r.doc, r.item_id, r.position) for r in hits.collect()} == every
+        assert any((0, 0, k) in every for k in range(WINDOW))
