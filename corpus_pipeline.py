@@ -39,8 +39,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the remaining texts as (doc_id, n_tokens, token_ids)."""
-    return encode_documents(docs, word_vocabulary(), decoded=False).withColumnRenamed("id", "doc_id")
+    """Encode the remaining texts and decode them again: (doc_id, n_tokens, token_ids, decoded)."""
+    return encode_documents(docs, word_vocabulary()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

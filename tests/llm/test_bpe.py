@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from riskbook.llm.bpe import encode_documents, load
 from riskbook.llm.queries import word_vocabulary
 
@@ -48,5 +49,14 @@ def test_every_row_is_encoded(spark, library):
     assert "decoded" not in encode_documents(docs, word_vocabulary(), decoded=False).columns
 
 
+def test_pipeline_returns_the_decoded_text_with_the_ids(spark, library):
+    docs = spark.createDataFrame([(1, "Two words, it's"), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: r for r in corpus_pipeline.bpe_encoding(spark, docs, "").collect()}
+    for key, text in ((1, "Two words, it's"), (2, "")):
+        ids = np.frombuffer(found[key].token_ids, "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+        assert found[key].decoded == library.decode(ids, skip_special_tokens=False)
+
+
 def test_vocabulary_path_follows_the_environment():
     assert word_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
