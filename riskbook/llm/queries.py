@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from riskbook.llm.bpe import encode_documents
 from riskbook.llm.decontamination import contamination
 from riskbook.llm.exact_dedup import exact_duplicates, normalised
+from riskbook.llm.fill_middle import fill_in_middle, restored
 from riskbook.llm.language_model import score_documents
+from riskbook.llm.packing import Limits, pack_sequences, tokenised
 from riskbook.llm.quality import graded
 from riskbook.llm.quality import train_on as train_grader
 from riskbook.llm.simhash_dedup import near_duplicates
@@ -33,6 +35,11 @@ def subword_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def byte_vocabulary() -> str:
+    """Path of the English byte-pair ranks in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def language_model_report(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a language model learned from those that aren't held out."""
     held_out = fold(F.col("doc_id"), LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
@@ -100,3 +107,25 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     found = docs.select("doc_id", graded(model, F.col("text"), spark).alias("found"))
     return found.select("doc_id", (fold(F.col("doc_id"), LABEL_FOLDS) == 0).alias("held_out"), "found.*",
                         (F.col("found.top_probability") >= 0.5).alias("selected"))
+
+
+def packing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies when all are packed into sequences of 2048 tokens.
+
+    Every document ends with the token 1, and all tokens bear loss.
+    """
+    examples = tokenised(read_table(spark, root, "documents"), byte_vocabulary(), last=1)
+    return pack_sequences(examples, Limits(tokens=2048, segments=256, loss_tokens=2048)).select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def fill_middle_report(spark: SparkSession, root: str) -> DataFrame:
+    """Form, cut lengths and digests of every document's fill-in-the-middle text, and of the text restored from it."""
+    def digest(text):
+        return F.sha2(text.cast("binary"), 256)
+
+    found = fill_in_middle(read_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+                        digest(F.col("output")).alias("output_sha256"),
+                        digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))

@@ -27,13 +27,18 @@ LOOKAHEAD = 3
 REMEMBERED = 400_000
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a file of byte-pair ranks, by their bytes."""
+    with open(path, "rb") as f:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+
+
 class Counter(dict):
     """Number of tokens of each pre-token."""
 
     def __init__(self, path: str):
         super().__init__()
-        with open(path, "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        ranks = read_ranks(path)
         self.split = regex.compile(PATTERN)
         self.encoding = tiktoken.Encoding("counted", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
