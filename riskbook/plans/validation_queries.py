@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskbook.functions import ladders
 from riskbook.functions.text import trim_unicode
+from riskbook.operators import calibration as cal
 from riskbook.operators import derivations as dv
 from riskbook.operators import features as ft
 from riskbook.operators import survival as sv
@@ -454,3 +455,33 @@ SELECT model_name, scored_at, purpose, count(*) AS n_loans, sum(el) AS expected_
   CASE WHEN sum(el) <> 0 THEN sum(loss_amount) / sum(el) END AS realized_to_expected
 FROM a GROUP BY ALL
 """
+
+
+def pd_calibration_run(spark: SparkSession, root: str, model_name: str = CHAMPION, scored_at=None,
+                       out_root: str | None = None) -> DataFrame:
+    """Isotonic default rate of every score of one stored run, by default the champion's latest.
+
+    The map from scores to calibrated PDs is written as ``calibration_map`` under
+    ``out_root``; ``calibrate`` applies it to later scores.
+    """
+    path = join_path(out_root or fresh_dir(spark, "pd_calibration"), "calibration_map")
+    run = select_run(read_scores(spark, root), model_name, scored_at)
+    rows = scored_book(run, load_clean_book(spark, root))
+    cal.fit_calibration(rows).write.mode("overwrite").parquet(path)
+    return cal.calibrate(rows.select("loan_id", "pd_score"), spark.read.parquet(path))
+
+
+# The isotonic fit as the maximum over lower scores of the least mean up to a higher score.
+PD_CALIBRATION_RUN_SQL = SCORED_BOOK_CTE + """,
+run AS (SELECT * FROM rows WHERE model_name = 'pd_champion'
+        AND scored_at = (SELECT max(scored_at) FROM model_scores WHERE model_name = 'pd_champion')),
+c AS (SELECT pd_score, row_number() OVER (ORDER BY pd_score) AS k, count(*) AS n, sum(default_flag) AS d
+      FROM run GROUP BY pd_score),
+t AS (SELECT *, sum(n) OVER (ORDER BY k) AS cn, sum(d) OVER (ORDER BY k) AS cd FROM c),
+m AS (SELECT a.k AS low, b.k, b.pd_score,
+             min((b.cd - a.cd + a.d) / (b.cn - a.cn + a.n)) OVER (
+               PARTITION BY a.k ORDER BY b.k ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS least
+      FROM t a JOIN t b ON a.k <= b.k),
+f AS (SELECT pd_score, max(least) AS calibrated_pd FROM m GROUP BY pd_score)
+SELECT loan_id, pd_score, calibrated_pd FROM run JOIN f USING (pd_score)
+"""
