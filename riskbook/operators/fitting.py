@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.functions.special import digamma, gammaln, trigamma
@@ -36,8 +36,13 @@ class FitResult:
         return [(t, float(e), bool(self.converged)) for t, e in zip(self.terms, self.estimates)]
 
 
+def strict_sum(column: str) -> Column:
+    """Sum that is NaN if a value is missing: Arrow turns the NaN of a task's partial sum into NULL."""
+    return F.when(F.count(column) == F.count(F.lit(1)), F.sum(column)).otherwise(F.lit(float("nan")))
+
+
 def partition_sums(df: DataFrame, fold, size: int) -> np.ndarray:
-    """Σ over all rows of ``fold(pandas batch) -> vector of length size``.
+    """Σ over all rows of ``fold(pandas batch) -> vector of length size``; NaN where a task's part is NaN.
 
     Each task folds its rows into one vector; the vectors are exploded into
     (position, value) pairs and summed by position, so the reduction is an
@@ -52,11 +57,17 @@ def partition_sums(df: DataFrame, fold, size: int) -> np.ndarray:
         yield pd.DataFrame({"pos": np.arange(size, dtype=np.int32), "value": acc})
     parts = df.mapInPandas(run, "pos int, value double")
     out = np.zeros(size)
-    for r in parts.groupBy("pos").agg(F.sum("value").alias("value")).collect():
-        out[r["pos"]] = r["value"] or 0.0
+    for r in parts.groupBy("pos").agg(strict_sum("value").alias("value")).collect():
+        out[r["pos"]] = r["value"]
     return out
 
 
+def require_finite(stats, inputs: list[str]) -> None:
+    """Stop a fit whose first sums aren't finite: some input or outcome isn't a number."""
+    if not np.all(np.isfinite(np.hstack([np.ravel(s) for s in stats]))):
+        raise ValueError(f"rows with missing or infinite values reached the fit on {', '.join(inputs)}")
+
+
 def _design(pdf: pd.DataFrame, inputs: list[str]) -> np.ndarray:
     x = pdf[inputs].to_numpy(dtype=float)
     return np.hstack([np.ones((len(pdf), 1)), x])
@@ -112,6 +123,7 @@ def fit_beta_regression(df: DataFrame, inputs: list[str], y_col: str, max_iter:
         theta[0] = np.log(ybar / (1 - ybar))
         theta[-1] = np.log(5.0)
         ll, U, K = beta_loglik_and_grad(data, inputs, y_col, theta)
+        require_finite([ll, U, K], inputs)
         converged, it = False, 0
         for it in range(1, max_iter + 1):
             try:
@@ -177,6 +189,7 @@ def fit_logistic(df: DataFrame, inputs: list[str], y_col: str, w_col: str, l2: f
     try:
         b = np.zeros(k)
         f, g, H = evaluate(b)
+        require_finite([f, g, H], inputs)
         converged, it = False, 0
         for it in range(1, max_iter + 1):
             try:
@@ -191,7 +204,10 @@ def fit_logistic(df: DataFrame, inputs: list[str], y_col: str, w_col: str, l2: f
                     break
                 scale /= 2.0
                 if scale < 1e-10:
+                    climbed = False
                     break
+            if not climbed:
+                break  # No step lowers the objective: keep the estimate, not converged.
             b, f, g, H = cand, f_c, g_c, H_c
             if np.max(np.abs(scale * step)) < 1e-10 * (1 + np.max(np.abs(b))):
                 converged = bool(np.all(np.isfinite(b)))
@@ -210,6 +226,7 @@ def fit_least_squares(df: DataFrame, inputs: list[str], y_col: str) -> FitResult
         y = pdf[y_col].to_numpy(dtype=float)
         return np.concatenate([(X.T @ X).ravel(), X.T @ y])
     s = partition_sums(df.select(*inputs, y_col), fold, p * p + p)
+    require_finite([s], inputs)
     xtx, xty = s[:p * p].reshape(p, p), s[p * p:]
     beta = np.linalg.pinv(xtx) @ xty
     return FitResult(["intercept", *inputs], beta, True, 1, float("nan"))
@@ -242,12 +259,12 @@ def cox_stats_by_duration(df: DataFrame, inputs: list[str], beta: np.ndarray) ->
                                 "value": vals.ravel()})
     # Partial sums per (duration, position): a table of (distinct durations × size) rows.
     parts = df.mapInPandas(run, "duration double, pos int, value double")
-    rows = parts.groupBy("duration", "pos").agg(F.sum("value").alias("value")).collect()
+    rows = parts.groupBy("duration", "pos").agg(strict_sum("value").alias("value")).collect()
     dur = np.array(sorted({r["duration"] for r in rows}))
     mat = np.zeros((len(dur), size))
     index = {d: i for i, d in enumerate(dur)}
     for r in rows:
-        mat[index[r["duration"]], r["pos"]] = r["value"] or 0.0
+        mat[index[r["duration"]], r["pos"]] = r["value"]
     return dur, mat
 
 
@@ -280,6 +297,7 @@ def fit_cox(df: DataFrame, inputs: list[str], max_iter: int = 200, tol: float =
         if mat.size == 0 or mat[:, 0].sum() == 0:
             return FitResult(list(inputs), beta, False, 0, float("nan"))
         ll, g, info = cox_loglik_grad_hess(dur, mat, p, beta)
+        require_finite([ll, g, info], inputs)
         converged, it = False, 0
         for it in range(1, max_iter + 1):
             try:

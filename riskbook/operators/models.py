@@ -41,14 +41,22 @@ EAD_FLOOR = 0.9
 
 @dataclass
 class Prep:
-    """How raw inputs become model inputs: median fill, ±inf → 0, optional standardisation."""
+    """How raw inputs become model inputs: median fill, ±inf → 0, optional standardisation.
+
+    An input without any value in the rows of the fit has no median and is left
+    out: it counts as 0 in every row, so its coefficient is 0.
+    """
     inputs: list[str]
     medians: dict[str, float | None]
     moments: dict[str, tuple[float, float]] | None = None
     extra: dict = field(default_factory=dict)
 
+    @property
+    def left_out(self) -> list[str]:
+        return [c for c in self.inputs if self.medians.get(c) is None]
+
     def apply(self, df: DataFrame) -> DataFrame:
-        df = df.withColumns(ft.impute_columns(self.medians))
+        df = df.withColumns(ft.impute_columns(self.medians)).withColumns({c: F.lit(0.0) for c in self.left_out})
         if self.moments:
             df = df.withColumns(ft.standardize_columns(self.moments))
         return df
@@ -75,7 +83,7 @@ def fit_prep(fit_rows: DataFrame, inputs: list[str], scale_rows: DataFrame | Non
 
 
 def save_state(spark: SparkSession, path: str, prep: Prep, meta: dict) -> None:
-    payload = json.dumps({"prep": prep.to_json(), "meta": meta})
+    payload = json.dumps({"prep": prep.to_json(), "meta": meta | {"left_out": prep.left_out}})
     spark.createDataFrame([(payload,)], "state string").coalesce(1).write.mode("overwrite").json(path)
 
 

@@ -16,7 +16,7 @@ from riskbook.operators import features as ft
 from riskbook.operators import models as M
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
-from riskbook.session import input_fingerprint, join_path, path_exists, work_dir
+from riskbook.session import fresh_dir, input_fingerprint, join_path, path_exists, work_dir
 from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.sources.tables import read_table
@@ -145,8 +145,9 @@ def pd_score(spark: SparkSession, root: str) -> DataFrame:
     table = load_feature_table(spark, root)
     scored = M.predict_probability(model, prep.apply(table), prep.inputs).select(
         "loan_id", F.lit(meta["kind"]).alias("model"), "pd")
-    scored.write.mode("overwrite").parquet(join_path(out, "scores"))
-    return spark.read.parquet(join_path(out, "scores"))
+    path = fresh_dir(spark, "pd_scores")
+    scored.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -223,8 +224,9 @@ def lgd_boosted(spark: SparkSession, root: str, n_trees: int = LGD_TREES, depth:
 def _lgd_blend(spark, root, n_trees, depth):
     frame, train, test = _lgd_split(spark, root)
     bprep, bres = M.fit_lgd_beta(train)
+    bprep, mean = (bprep, bres) if bres.converged else M.fit_lgd_ols(train)
     tprep, tmodel = _regression_trees(spark, root, train, M.LGD_INPUTS, "lgd", n_trees, depth)
-    b = M.score_lgd_beta(frame, bprep, bres).select("loan_id", "lgd_beta")
+    b = M.score_lgd_beta(frame, bprep, mean).select("loan_id", "lgd_beta")
     t = M.predict_value(tmodel, tprep.apply(frame), M.LGD_INPUTS, "__p").select(
         "loan_id", clip(F.col("__p"), *M.LGD_CLIP).alias("lgd_boosted"))
     blend = b.join(t, "loan_id").withColumn(
@@ -233,7 +235,10 @@ def _lgd_blend(spark, root, n_trees, depth):
 
 
 def lgd_blend(spark: SparkSession, root: str, n_trees: int = LGD_TREES, depth: int = LGD_DEPTH) -> DataFrame:
-    """Final LGD of every loan: .4 beta regression + .6 boosted trees, clipped."""
+    """Final LGD of every loan: .4 beta regression + .6 boosted trees, clipped.
+
+    If the beta regression doesn't converge, least squares on logit LGD take its place.
+    """
     _, _, _, blend, _ = _lgd_blend(spark, root, n_trees, depth)
     return blend.select("loan_id", "lgd_beta", "lgd_boosted", "lgd")
 
