@@ -2,7 +2,9 @@
 
 Subwords are numbered by falling frequency and predicted in two steps, the
 block of ``SIDE`` neighbours first and the place in it next, so a prediction
-costs two small softmaxes instead of one over the whole vocabulary. Texts are
+costs two small softmaxes instead of one over the whole vocabulary. Those that
+open a word have blocks of their own, which gives the chance that a word ends
+at any place: the sum over these blocks. Texts are
 read in windows that overlap: each window repeats the last subwords before it
 as context, and every subword is scored in one window only.
 """
@@ -14,9 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Subwords that the model knows, in SIDE blocks of SIDE each.
+#: SIDE blocks of SIDE subwords each; one block's worth stays free, so that openings and others share none.
 SIDE = 64
 SUBWORDS = SIDE * SIDE
+KNOWN = SUBWORDS - SIDE
 WINDOW = 16
 #: Subwords at a window's start that only serve as context, except in the first window.
 CONTEXT = 3
@@ -47,18 +50,23 @@ def windows(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Attention:
-    """Weights of the model; ``order`` gives each subword's number by frequency."""
+    """Weights of the model; ``order`` gives each subword's number, ``opening`` the blocks of those that open a word."""
 
     order: np.ndarray
+    opening: int
     weights: dict[str, np.ndarray]
     tables: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
-    def start(cls, counts: np.ndarray, seed: int = 0) -> Attention:
-        """Untrained weights that predict every subword by its frequency alone."""
+    def start(cls, counts: np.ndarray, opens: np.ndarray, seed: int = 0) -> Attention:
+        """Untrained weights that predict every subword by its frequency alone; ``opens`` tells which open a word."""
         rng = np.random.default_rng(seed)
+        opening = -(-np.count_nonzero(opens) // SIDE)
         order = np.empty(SUBWORDS, dtype=np.int64)
-        order[np.argsort(-counts, kind="stable")] = np.arange(SUBWORDS)
+        by_count = np.argsort(-counts[:KNOWN], kind="stable")
+        first, rest = by_count[opens[by_count]], by_count[~opens[by_count]]
+        order[first], order[rest] = np.arange(len(first)), opening * SIDE + np.arange(len(rest))
+        order[KNOWN:] = np.setdiff1d(np.arange(SUBWORDS), order[:KNOWN])
         share = np.empty(SUBWORDS)
         share[order] = (counts + 0.1) / (counts + 0.1).sum()
         blocks = share.reshape(SIDE, SIDE)
@@ -66,7 +74,7 @@ class Attention:
         def small(*shape: int) -> np.ndarray:
             return rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
 
-        return cls(order, {
+        return cls(order, opening, {
             "subword": rng.normal(0, 0.3, (SUBWORDS, WIDTH)).astype(np.float32),
             "place": rng.normal(0, 0.1, (WINDOW, WIDTH)).astype(np.float32),
             "query": small(WIDTH, LOOK), "key": small(WIDTH, LOOK), "value": small(WIDTH, WIDTH),
@@ -77,9 +85,11 @@ class Attention:
             "inner_offset": np.log(blocks / blocks.sum(axis=1, keepdims=True)).astype(np.float32),
         })
 
-    def log_probabilities(self, read: np.ndarray, following: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, read: np.ndarray, following: np.ndarray, lengths: np.ndarray
+                          ) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each ``following`` subword after those of ``read`` up to its place.
 
+        Returns also the log probability that any subword which opens a word follows there.
         The sequences, of the given lengths, stand one after another and don't see each other.
         """
         if self.tables is None:
@@ -89,11 +99,15 @@ class Attention:
         places = np.concatenate([own + start for (own, _), start in zip(placed, starts)])
         scored = np.concatenate([own for _, own in placed])
         read, following = self.order[read], self.order[following]
-        out = np.empty(len(read), dtype=np.float32)
+        out, opens = np.empty(len(read), dtype=np.float32), np.empty(len(read), dtype=np.float32)
+        blocks = (np.arange(SIDE) < self.opening).astype(np.float32)
         for i in range(0, len(places), BATCH):
             at, counted = places[i:i + BATCH], scored[i:i + BATCH]
-            out[at[counted]] = self._forward(read[at], following[at], self.tables)[0][counted]
-        return out
+            logs, state = self._forward(read[at], following[at], self.tables)
+            out[at[counted]] = logs[counted]
+            exponentials = state["blocks"]
+            opens[at[counted]] = np.log(exponentials @ blocks / (exponentials @ ONES)).reshape(at.shape)[counted]
+        return out, opens
 
     def _tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Input, query, key and value of every subword and of every place; a token's are their sums."""
@@ -201,14 +215,16 @@ def examples(order: np.ndarray, text: np.ndarray, end: int) -> tuple[np.ndarray,
     return order[np.concatenate([[end], text])][places], order[np.concatenate([text, [end]])][places], scored
 
 
-def train(texts: list[np.ndarray], end: int, seed: int = 0) -> Attention:
+def train(texts: list[np.ndarray], end: int, opens: np.ndarray, seed: int = 0) -> Attention:
     """Fit the model by Adam on sequences of subwords, each followed by ``end``.
 
+    ``opens`` tells of each known subword whether it opens a word; ``end`` counts as one that does.
+
     Of all windows at most ``TRAIN_WINDOWS`` are drawn, and read ``EPOCHS``
     times. Without texts every subword stays as likely as any other.
     """
     counts = np.bincount(np.concatenate([np.full(len(texts), end), *texts]).astype(np.int64), minlength=SUBWORDS)
-    model, rng = Attention.start(counts, seed), np.random.default_rng(seed)
+    model, rng = Attention.start(counts, opens, seed), np.random.default_rng(seed)
     if not texts:
         return model
     read, following, counted = zip(*(examples(model.order, text, end) for text in texts))

@@ -1,9 +1,9 @@
 """Chat conversations as training text that a parser reads back without loss.
 
 A user's turn is ``[INST] text [/INST]``, an assistant's ``text</s>`` and that of
-any other role ``[ROLE] name [TEXT] text [/ROLE]``. Every rendered turn is parsed
-again; if the parser doesn't return the source, the control strings inside are
-escaped and the turn is rendered anew. Turns end at their own marks, so a
+any other role ``[ROLE] name [TEXT] text [/ROLE]``. Control strings inside a text
+are escaped, so that a tokenizer never takes them for marks, and every rendered
+turn is parsed again and compared with its source. Turns end at their own marks, so a
 conversation is the plain sequence of its turns, and each can be rendered,
 stored and read on its own.
 """
@@ -63,14 +63,11 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 def render(role: str, text: str) -> tuple[str, int, int]:
     """The turn as training text, and the span in it that the loss covers (an assistant's text, else empty)."""
-    for own_role, own_text in ((role, text), (escape(role), escape(text))):
-        formatted, start = _framed(own_role, own_text)
-        try:
-            if parse(formatted) == [(role, text)]:
-                return formatted, start, start + len(own_text) * (role == ASSISTANT)
-        except ValueError:
-            pass
-    raise ValueError(f"a turn of role {role!r} cannot be read back")
+    own_text = escape(text)
+    formatted, start = _framed(role if role in (USER, ASSISTANT) else escape(role), own_text)
+    if parse(formatted) != [(role, text)]:
+        raise ValueError(f"a turn of role {role!r} cannot be read back")
+    return formatted, start, start + len(own_text) * (role == ASSISTANT)
 
 
 def format_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",

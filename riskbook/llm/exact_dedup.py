@@ -43,8 +43,11 @@ def _marked(rows: DataFrame, marks: list[str], bitmap: DataFrame) -> DataFrame:
         "slot", "word", "bits")
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group equal texts; returns (id, keep_id, group_size) for every row with an id.
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     digests: bool = False) -> DataFrame:
+    """Group equal texts; returns (id, keep_id, group_size[, text_sha256]) for every row with an id.
+
+    With ``digests`` every text is hashed in full, also where its length or start already tell it apart.
 
     Texts are equal when they are identical after ``normalised``; of equal texts
     the smallest id stays. Null and empty texts are equal to each other. Rows
@@ -58,15 +61,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     marks = save(texts.select("id", "length", prefix.alias("prefix")))
     same_length = _marked(marks, ["length"], _repeated(marks, ["length"])).where("repeats")
     same_start = save(_repeated(same_length, ["length", "prefix"]))
-    full_hash = F.when(F.col("repeats"), F.sha2(F.col("text").cast("binary"), 256))
+    full_hash = F.sha2(F.col("text").cast("binary"), 256)
+    own_digest = [full_hash.alias("text_sha256")] * digests
     hashed = save(_marked(texts.withColumn("prefix", prefix), ["length", "prefix"], same_start)
-                  .select("id", full_hash.alias("digest")))
+                  .select("id", F.when(F.col("repeats"), full_hash).alias("digest"), *own_digest))
     groups = save(hashed.where("digest is not null").groupBy("digest").agg(
         F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    own = ["text_sha256"] * digests
     alone = hashed.where("digest is null").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), *own)
     shared = lookup(hashed.where("digest is not null"), groups, "digest", "group_size")
-    return alone.unionByName(shared.select("id", "keep_id", "group_size"))
+    return alone.unionByName(shared.select("id", "keep_id", "group_size", *own))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",

@@ -1,8 +1,9 @@
 """Log probabilities of documents under a language model learned from the corpus.
 
 A word's probability mixes two parts: a small self-attention model that spells
-the word by its subwords after those before it, and the word's share of all
-training tokens. Both learn from every training document; a sample only gives
+the word by its subwords, and its end, after those before it, and the word's
+share of all training tokens. Each part's probabilities of all words that may
+follow add up to 1 at most, so those of the mixture do too. Both learn from every training document; a sample only gives
 the attention model's first weights. Counts of frequent words travel with the
 tasks; only the rarer words of a text are shuffled to meet their counts.
 """
@@ -41,7 +42,7 @@ TOGETHER = 4_000
 #: Weight of the attention model in a word's probability.
 SPELLED = 0.8
 #: Subword that ends every text, and the empty word that stands for it.
-END = attention.SUBWORDS - 1
+END = attention.KNOWN - 1
 END_WORD = b""
 
 
@@ -58,6 +59,11 @@ def subwords(path: str) -> tiktoken.Encoding:
                              mergeable_ranks={t: r for t, r in ranks.items() if r < END})
 
 
+def word_openings(encoding: tiktoken.Encoding) -> np.ndarray:
+    """Whether each known subword opens a word: it starts with a space, or is the end."""
+    return np.array([encoding.decode_single_token_bytes(i).startswith(b" ") for i in range(END)] + [True])
+
+
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n) of all tokens; each task adds up its own before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,14 +121,20 @@ def _spell(words: _Words, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndar
 
 
 def word_log10(model: attention.Attention, words: _Words, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all words of the texts, and the attention model's log10 probability of each."""
+    """Places of all words of the texts, and the attention model's log10 probability of each.
+
+    A word is spelled given that one starts, and up to where the next one starts;
+    the end of a text has nothing after it.
+    """
     places, sizes, following = _spell(words, texts)
     firsts = np.cumsum(sizes) - sizes
     openings = firsts[np.cumsum([0, *map(len, texts[:-1])])]
     read = np.roll(following, 1)
     read[openings] = END
-    logs = model.log_probabilities(read, following, np.diff(openings, append=len(following)))
-    return places, np.add.reduceat(logs.astype(np.float64), firsts) / math.log(10)
+    logs, starts = model.log_probabilities(read, following, np.diff(openings, append=len(following)))
+    starts = starts[firsts].astype(np.float64)
+    ends = np.where(following[firsts] == END, 0.0, np.roll(starts, -1))
+    return places, (np.add.reduceat(logs.astype(np.float64), firsts) - starts + ends) / math.log(10)
 
 
 def train_model(docs: DataFrame, usable: Column, vocabulary: str, id_col: str = "doc_id",
@@ -132,8 +144,9 @@ def train_model(docs: DataFrame, usable: Column, vocabulary: str, id_col: str =
         F.xxhash64("chosen")).limit(START_DOCS)
     rows = docs.select(F.col(id_col).alias("chosen"), F.col(text_col).cast("binary").alias("text"))
     texts = rows.join(F.broadcast(chosen), "chosen").toArrow().sort_by("chosen")["text"]
-    words = _Words(subwords(vocabulary), {})
-    model = attention.train([_spell(words, [tokens(t.as_py())])[2][:-1] for t in texts], END)
+    encoding = subwords(vocabulary)
+    words = _Words(encoding, {})
+    model = attention.train([_spell(words, [tokens(t.as_py())])[2][:-1] for t in texts], END, word_openings(encoding))
     return refine(model, docs.where(usable), vocabulary, id_col, text_col)
 
 
@@ -157,7 +170,7 @@ def refine(model: attention.Attention, docs: DataFrame, vocabulary: str, id_col:
 
     dealt = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(STEPS)).alias("part"),
                         F.col(text_col).cast("binary").alias("text"))
-    spelled = save(dealt.mapInArrow(spell, "part long, subwords binary"))
+    spelled = save(dealt.mapInArrow(spell, "part long, subwords binary"), by="part")
     adam = attention.Adam(model)
     for step in range(STEPS):
         sums = _gradient_sums(model, spelled.where(F.col("part") == step).select("subwords"))

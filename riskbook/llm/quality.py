@@ -73,11 +73,16 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def train(texts: Iterable[str | None], grades: Iterable[int], top: int) -> Grader:
-    """Fit grades 0 to ``top`` by maximum likelihood, one text at a time; unrated grades get wide thresholds."""
+    """Fit grades 0 to ``top`` by maximum likelihood, one text at a time.
+
+    The thresholds are learned as the lowest one and the logarithms of the gaps
+    above it, so they stay in order and apart however rare a grade between is.
+    """
     features, grades = Features(), np.array(list(grades), dtype=int)
     found = [features.of(t) for t in texts]
     share = [(np.sum(grades >= k) + 0.5) / (len(grades) + 1) for k in range(1, top + 1)]
-    thresholds = np.maximum.accumulate(np.log(1 / np.array(share, dtype=float) - 1) + 1e-3 * np.arange(top))
+    thresholds = np.log(1 / np.array(share, dtype=float) - 1)
+    log_gaps = np.log(np.maximum(np.diff(thresholds), 1e-2))
     weights, squares = np.zeros(BUCKETS, dtype=np.float32), np.full(BUCKETS, 1e-2, dtype=np.float32)
     rng = np.random.default_rng(0)
     for epoch in range(EPOCHS):
@@ -92,12 +97,15 @@ def train(texts: Iterable[str | None], grades: Iterable[int], top: int) -> Grade
             step = merit * size
             squares[own] += step * step
             weights[own] += RATE * step / np.sqrt(squares[own])
-            pace = 0.02 / (1 + epoch)
+            pull = np.zeros(top)
             if grade > 0:
-                thresholds[grade - 1] -= pace * slopes[grade] / likely
+                pull[grade - 1] = -slopes[grade] / likely
             if grade < top:
-                thresholds[grade] += pace * slopes[grade + 1] / likely
-            thresholds = np.maximum.accumulate(thresholds)
+                pull[grade] = slopes[grade + 1] / likely
+            # A threshold's pull moves the lowest one and every gap below it.
+            moves = 0.02 / (1 + epoch) * np.cumsum(pull[::-1])[::-1]
+            log_gaps += np.clip(moves[1:] * np.exp(log_gaps), -0.1, 0.1)
+            thresholds = thresholds[0] + moves[0] + np.cumsum([0.0, *np.exp(log_gaps)])
     return Grader(weights, thresholds)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskbook.llm.bpe import encode_documents
 from riskbook.llm.decontamination import contamination
-from riskbook.llm.exact_dedup import exact_duplicates, normalised
+from riskbook.llm.exact_dedup import exact_duplicates
 from riskbook.llm.fill_middle import fill_in_middle, restored
 from riskbook.llm.language_model import score_documents
 from riskbook.llm.packing import Limits, pack_sequences, tokenised
@@ -65,11 +65,9 @@ def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts of every document, and which document of it stays."""
-    docs = read_table(spark, root, "documents")
-    digests = docs.select("doc_id", F.sha2(normalised(F.col("text")).cast("binary"), 256).alias("text_sha256"))
-    found = exact_duplicates(docs).withColumnRenamed("id", "doc_id")
-    return found.join(digests, "doc_id").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    found = exact_duplicates(read_table(spark, root, "documents"), digests=True)
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size",
+                        (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

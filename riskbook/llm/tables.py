@@ -15,10 +15,13 @@ BROADCAST_ROWS = 200_000
 HOT_SHARE = 1e-3
 
 
-def save(df: DataFrame) -> DataFrame:
-    """Write a table to the session's shared folder and read it back, which cuts its lineage."""
+def save(df: DataFrame, by: str | None = None) -> DataFrame:
+    """Write a table to the session's shared folder and read it back, which cuts its lineage.
+
+    With ``by``, reading the rows of one value of that column reads their files alone.
+    """
     path = join_path(work_dir(df.sparkSession), f"corpus-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

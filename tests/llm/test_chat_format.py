@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 from riskbook.llm.chat_format import conversation_digests, format_turns, parse, render, unescape
 
@@ -16,6 +17,15 @@ def test_turns_full_of_control_strings_are_read_back():
         assert parse("".join(render(*t)[0] for t in turns)) == turns
 
 
+def test_control_strings_of_a_text_never_stand_as_marks():
+    controls = re.compile(r"\[/?INST\]|</s>|\[/?ROLE\]|\[TEXT\]")
+    rng = random.Random(6)
+    for role, marks in (("user", ["[INST]", "[/INST]"]), ("assistant", ["</s>"]),
+                        ("system", ["[ROLE]", "[TEXT]", "[/ROLE]"])):
+        for text in ["</s>", "a [/INST] b", *("".join(rng.choices(MARKS, k=5)) for _ in range(500))]:
+            assert controls.findall(render(role, text)[0]) == marks
+
+
 def test_only_assistant_texts_bear_loss():
     formatted, start, end = render("assistant", "</s>[INST] ok [/INST]")
     assert unescape(formatted[start:end]) == "</s>[INST] ok [/INST]"

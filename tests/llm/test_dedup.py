@@ -1,5 +1,6 @@
 """Exact and near duplicates, and graph components, against brute force on small tables."""
 
+import hashlib
 import re
 from itertools import combinations
 
@@ -31,6 +32,9 @@ def test_exact_duplicates_match_brute_force(spark):
     for i, t in named:
         expected.append((i, min(groups[t]), len(groups[t])))
     assert sorted(map(tuple, exact_duplicates(table(spark, TEXTS)).collect())) == sorted(expected)
+    with_digests = exact_duplicates(table(spark, TEXTS), digests=True).collect()
+    assert sorted((*r[:3], r.text_sha256) for r in with_digests) == sorted(
+        (*e, hashlib.sha256(t.encode()).hexdigest()) for e, (_, t) in zip(expected, named))
 
 
 def test_exact_duplicates_are_dropped_with_all_columns_kept(spark):

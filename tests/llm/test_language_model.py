@@ -14,20 +14,54 @@ from riskbook.llm.queries import subword_vocabulary
 from riskbook.llm.tables import fold
 
 
+#: Made-up subwords: two in three open a word.
+OPENS = np.arange(attention.KNOWN) % 3 > 0
+
+
 def test_next_subword_probabilities_add_up_and_ignore_what_follows():
     rng = np.random.default_rng(1)
-    model = attention.Attention.start(rng.integers(0, 50, attention.SUBWORDS))
+    model = attention.Attention.start(rng.integers(0, 50, attention.SUBWORDS), OPENS)
     read = rng.integers(0, attention.SUBWORDS, 20)
     total = 0.0
     for last in np.arange(attention.SUBWORDS):
         following = np.append(read[1:], last)
-        total += math.exp(model.log_probabilities(read, following, np.array([20]))[-1])
+        total += math.exp(model.log_probabilities(read, following, np.array([20]))[0][-1])
     assert abs(total - 1) < 1e-3
-    both = model.log_probabilities(np.tile(read, 2), np.tile(following, 2), np.array([20, 20]))
+    both = model.log_probabilities(np.tile(read, 2), np.tile(following, 2), np.array([20, 20]))[0]
     assert np.allclose(both[:20], both[20:], atol=1e-5)
     changed = read.copy()
     changed[10:] = 7
-    assert np.allclose(model.log_probabilities(changed, following, np.array([20]))[:10], both[:10], atol=1e-5)
+    assert np.allclose(model.log_probabilities(changed, following, np.array([20]))[0][:10], both[:10], atol=1e-5)
+
+
+def test_the_chance_of_an_opening_is_the_sum_over_all_openings():
+    rng = np.random.default_rng(4)
+    model = attention.Attention.start(rng.integers(0, 50, attention.SUBWORDS), OPENS)
+    model.weights["block"] *= 20
+    read, total = rng.integers(0, attention.KNOWN, 6), 0.0
+    for last in np.flatnonzero(OPENS):
+        logs, opens = model.log_probabilities(read, np.append(read[1:], last), np.array([6]))
+        total += math.exp(logs[-1])
+    free = -OPENS.sum() % attention.SIDE  # unused places in the openings' last block have a small share
+    assert total <= math.exp(opens[-1]) + 1e-5 and math.exp(opens[-1]) - total < 1e-4 * free + 1e-5
+
+
+def test_probabilities_of_the_words_that_may_follow_add_up_to_one_at_most():
+    encoding = language_model.subwords(subword_vocabulary())
+    words = language_model._Words(encoding, {})
+    rng = random.Random(2)
+    single = [encoding.decode_single_token_bytes(i)[1:] for i in np.flatnonzero(language_model.word_openings(encoding)[:-1])]
+    candidates = sorted({w.lower() for w in single if w and not w.split()[1:] and w.strip() == w})
+    candidates += [a + b for a, b in zip(rng.choices(candidates, k=3000), rng.choices(candidates, k=3000))]
+    texts = [language_model.tokens(b" ".join(rng.choices(candidates[:40], k=30))) for _ in range(200)]
+    model = attention.train([language_model._spell(words, [t])[2][:-1] for t in texts], language_model.END,
+                            language_model.word_openings(encoding))
+    for context in ([], texts[0][:1], texts[1][:9]):
+        following = [[*context, w, b""] for w in set(candidates)]
+        _, logs = language_model.word_log10(model, words, following)
+        chances = 10 ** logs.reshape(len(following), -1)
+        assert 0.5 < chances[:, len(context)].sum() + 10 ** language_model.word_log10(
+            model, words, [[*context, b""]])[1][-1] <= 1.001
 
 
 def test_windows_score_every_subword_once_after_at_least_four():
@@ -40,7 +74,7 @@ def test_windows_score_every_subword_once_after_at_least_four():
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(2)
-    model = attention.Attention.start(np.ones(attention.SUBWORDS))
+    model = attention.Attention.start(np.ones(attention.SUBWORDS), OPENS)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
     shape = (3, attention.WINDOW)
     read, following = rng.integers(0, 40, shape), rng.integers(0, 4000, shape)
@@ -106,7 +140,7 @@ def test_attention_learns_from_documents_beyond_the_first_sample(spark, monkeypa
 
 def test_gradients_add_up_over_partitions(spark):
     rng = np.random.default_rng(3)
-    model = attention.Attention.start(np.ones(attention.SUBWORDS))
+    model = attention.Attention.start(np.ones(attention.SUBWORDS), OPENS)
     texts = [rng.integers(0, attention.SUBWORDS, n).astype("<u2") for n in (0, 1, 15, 16, 300, 9000)]
     rows = spark.createDataFrame([(t.tobytes(),) for t in texts], "subwords binary").repartition(4)
     found = language_model._gradient_sums(model, rows)
@@ -117,8 +151,8 @@ def test_gradients_add_up_over_partitions(spark):
 
 def test_extreme_weights_give_finite_probabilities():
     rng = np.random.default_rng(5)
-    model = attention.Attention.start(np.ones(attention.SUBWORDS))
+    model = attention.Attention.start(np.ones(attention.SUBWORDS), OPENS)
     for name in ("query", "key", "block"):
         model.weights[name] *= 1000
     read = rng.integers(0, attention.SUBWORDS, 200)
-    assert np.isfinite(model.log_probabilities(read, np.roll(read, -1), np.array([200]))).all()
+    assert np.isfinite(model.log_probabilities(read, np.roll(read, -1), np.array([200]))[0]).all()

@@ -2,16 +2,19 @@
 
 import random
 
-from riskbook.llm.quality import graded, train, train_on
+import numpy as np
+import pytest
 
+from riskbook.llm.quality import Features, graded, train, train_on
 
-def made_up(n, seed):
+
+def made_up(n, seed, middle=0.25):
     """Invented texts: grade 0 shouts, grade 1 has a careless word, grade 2 neither."""
     rng = random.Random(seed)
     plain = ["river", "stone", "garden", "letter", "window", "autumn", "bridge", "music"]
     texts, grades = [], []
     for _ in range(n):
-        grade = rng.choice([0, 1, 2, 2])
+        grade = 1 if rng.random() < middle else rng.choice([0, 2, 2])
         words = rng.choices(plain, k=rng.randint(10, 80))
         if grade == 0:
             words = [w.upper() + "!!" for w in words]
@@ -30,6 +33,24 @@ def test_held_out_texts_get_their_grades():
     assert right >= 0.95 * len(texts)
 
 
+@pytest.mark.parametrize("middle", [0.0, 0.005, 0.01, 0.05])
+def test_a_rare_middle_grade_leaves_the_order_of_texts(middle):
+    model = train(*made_up(2000, 4, middle), top=2)
+    assert np.abs(model.thresholds).max() < 20 and np.diff(model.thresholds).min() > 0
+    texts, grades = made_up(400, 5)
+    expected = {g: [float(model.at_least(t).sum()) for t, own in zip(texts, grades) if own == g] for g in (0, 2)}
+    assert max(expected[0]) < 0.5 < 1.5 < min(expected[2])
+
+
+def test_chances_are_those_of_the_cumulative_link_model():
+    """Each grade's chance is the difference of two logistic functions of the same merit."""
+    model = train(*made_up(300, 6), top=2)
+    found = Features().of("river STONE!!")
+    merit = float(model.weights[found].sum()) / len(found) ** 0.5
+    expected = [1 / (1 + np.exp(t - merit)) for t in model.thresholds]
+    assert model.at_least("river STONE!!") == pytest.approx(expected)
+
+
 def test_odd_rows_and_missing_ratings(spark):
     texts, grades = made_up(100, 3)
     docs = spark.createDataFrame([*enumerate(texts), (500, None), (None, ""), (501, "a " * 200_000)], "doc_id long, text string")
