@@ -12,6 +12,9 @@ before they are reused.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
@@ -21,6 +24,13 @@ from pyspark.sql import types as T
 
 from riskbook.session import work_dir
 
+#: Ranks that quantile sketches return are off by at most one in so many of a group's values.
+SKETCH_ACCURACY = 20_000
+#: Width of a bracket on each side of its quantile, in such steps.
+SKETCH_MARGIN = 4
+#: Groups of at most this times SKETCH_ACCURACY values are sorted whole.
+SORTED_WHOLE = 10
+
 
 def _null_safe_equal(a, b) -> bool:
     if len(a) != len(b):
@@ -128,41 +138,62 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     """Linear-interpolation quantiles of non-NULL, non-NaN ``value_col`` per group.
 
     With n values sorted ascending x_1..x_n, q gives x_lo + (h − lo)(x_hi − x_lo),
-    h = 1 + q(n − 1). Returns (group…, q, value). Values are first counted per
-    distinct value (partial aggregation shrinks discrete features to a few
-    rows), then a running count over the distinct values locates each needed
-    order statistic; the needed ranks are a small table joined on the group.
+    h = 1 + q(n − 1). Returns (group…, q, value). A mergeable sketch first brackets
+    each quantile of a large group; then only values inside the brackets are
+    sorted, and those skipped below each bracket are counted, so the ranks are
+    exact. Small groups have one bracket that holds all their values.
     """
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("__x")).filter(
-        F.col("__x").isNotNull() & ~F.isnan("__x"))
-    distinct = vals.groupBy(*group_cols, "__x").agg(F.count(F.lit(1)).alias("__c"))
-    cum = running_totals(distinct, group_cols, [("__x", True)], ["__c"], prefix="__cum")
-    counts = distinct.groupBy(*group_cols).agg(F.sum("__c").alias("__n"))
-    qs = F.array(*[F.lit(float(q)) for q in probs])
-    targets = (counts.select(*group_cols, "__n", F.explode(qs).alias("q"))
-               .withColumn("__h", F.lit(1.0) + F.col("q") * (F.col("__n") - F.lit(1)).cast("double"))
-               .withColumn("__lo", F.floor("__h").cast("long"))
-               .withColumn("__hi", F.ceil("__h").cast("long")))
-    needed = (targets.select(*group_cols, F.explode(F.array("__lo", "__hi")).alias("__r"))
-              .dropDuplicates([*group_cols, "__r"]))
-    cond = ((F.col("__cum__c") - F.col("__c") < F.col("__nr")) & (F.col("__nr") <= F.col("__cum__c")))
-    for g in group_cols:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"__ng_{g}"))
-    picked = cum.join(
-        needed.select(*[F.col(g).alias(f"__ng_{g}") for g in group_cols], F.col("__r").alias("__nr")),
-        cond, "inner").select(*group_cols, F.col("__nr").alias("__r"), "__x")
-    lo = picked.select(*[F.col(g).alias(f"__lg_{g}") for g in group_cols],
-                       F.col("__r").alias("__lr"), F.col("__x").alias("__xlo"))
-    hi = picked.select(*[F.col(g).alias(f"__hg_{g}") for g in group_cols],
-                       F.col("__r").alias("__hr"), F.col("__x").alias("__xhi"))
-    c1 = F.col("__lo") == F.col("__lr")
-    c2 = F.col("__hi") == F.col("__hr")
-    for g in group_cols:
-        c1 = c1 & F.col(g).eqNullSafe(F.col(f"__lg_{g}"))
-        c2 = c2 & F.col(g).eqNullSafe(F.col(f"__hg_{g}"))
-    res = targets.join(lo, c1, "inner").join(hi, c2, "inner")
-    value = F.col("__xlo") + (F.col("__h") - F.col("__lo").cast("double")) * (F.col("__xhi") - F.col("__xlo"))
-    return res.select(*group_cols, "q", value.alias("value"))
+    groups = [f"__g{i}" for i in range(len(group_cols))]
+    x = F.col("__x")
+    vals = df.select(*[F.col(c).alias(g) for c, g in zip(group_cols, groups)], F.col(value_col).cast("double").alias("__x"))
+    vals = vals.filter(x.isNotNull() & ~F.isnan(x))
+    margin = SKETCH_MARGIN / SKETCH_ACCURACY
+    sought = [max(q - margin, 0.0) for q in probs] + [min(q + margin, 1.0) for q in probs]
+    sketch = vals.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__x").alias("__min"), F.max("__x").alias("__max"),
+        F.percentile_approx("__x", sought, SKETCH_ACCURACY).alias("__p"))
+    large = F.col("__n") > SORTED_WHOLE * SKETCH_ACCURACY
+    # At the ends the sketch may miss the extremes, which are known.
+    low = [F.when(large & F.lit(q > margin), F.col("__p")[i]).otherwise(F.col("__min")) for i, q in enumerate(probs)]
+    high = [F.when(large & F.lit(q < 1 - margin), F.col("__p")[len(probs) + i]).otherwise(F.col("__max"))
+            for i, q in enumerate(probs)]
+    brackets = sketch.select(*[F.col(g).alias(f"{g}_b") for g in groups], "__n",
+                             *[c.alias(f"__low{i}") for i, c in enumerate(low)],
+                             *[c.alias(f"__high{i}") for i, c in enumerate(high)])
+
+    def same_group(a: str, b: str) -> Column:
+        return reduce(and_, [F.col(f"{g}{a}").eqNullSafe(F.col(f"{g}{b}")) for g in groups], F.lit(True))
+
+    inside = reduce(or_, [(x >= F.col(f"__low{i}")) & (x <= F.col(f"__high{i}")) for i in range(len(probs))])
+    bracketed = vals.join(F.broadcast(brackets), same_group("", "_b")).withColumn("__in", inside)
+    skipped = bracketed.where(~F.col("__in")).groupBy(*groups).agg(*[
+        F.count(F.when(x < F.col(f"__low{i}"), 1)).alias(f"__s{i}") for i in range(len(probs))])
+    sorted_values = bracketed.where("__in").groupBy(*groups, "__x").agg(F.count(F.lit(1)).alias("__c"))
+    up_to = Window.partitionBy(*groups).orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = sorted_values.withColumn("__upto", F.sum("__c").over(up_to))
+
+    # The needed ranks, less the values skipped below their bracket: two per group and quantile.
+    skipped = skipped.select(*[F.col(g).alias(f"{g}_s") for g in groups], *[f"__s{i}" for i in range(len(probs))])
+    targets = brackets.join(F.broadcast(skipped), same_group("_b", "_s"), "left").select(
+        *[F.col(f"{g}_b") for g in groups], "__n", F.explode(F.array(*[
+            F.struct(F.lit(float(q)).alias("q"), F.coalesce(F.col(f"__s{i}"), F.lit(0)).alias("skipped"),
+                     F.col(f"__low{i}").alias("low"), F.col(f"__high{i}").alias("high"))
+            for i, q in enumerate(probs)])).alias("__t"))
+    h = F.lit(1.0) + F.col("__t.q") * (F.col("__n") - F.lit(1)).cast("double")
+    targets = targets.withColumn("__h", h).select(
+        *[f"{g}_b" for g in groups], F.col("__t.q").alias("q"), "__t.low", "__t.high", (F.col("__h") - F.floor("__h")).alias("__part"),
+        (F.floor("__h") - F.col("__t.skipped")).alias("__lo"), (F.ceil("__h") - F.col("__t.skipped")).alias("__hi"))
+
+    def holds(rank: str) -> Column:
+        return (F.col("__upto") - F.col("__c") < F.col(rank)) & (F.col(rank) <= F.col("__upto"))
+
+    met = ranked.join(F.broadcast(targets), same_group("", "_b") & (holds("__lo") | holds("__hi")))
+    ends = met.groupBy(*groups, "q", "__part", "low", "high").agg(F.max(F.when(holds("__lo"), x)).alias("__xlo"),
+                                                   F.max(F.when(holds("__hi"), x)).alias("__xhi"))
+    missed = (F.col("__xlo") < F.col("low")) | (F.col("__xhi") > F.col("high")) | F.col("__xlo").isNull() | F.col("__xhi").isNull()
+    value = F.when(missed, F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")).otherwise(
+        F.col("__xlo") + F.col("__part") * (F.col("__xhi") - F.col("__xlo")))
+    return ends.select(*[F.col(g).alias(c) for c, g in zip(group_cols, groups)], "q", value.alias("value"))
 
 
 def quantile_array(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],

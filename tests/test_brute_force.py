@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskbook.operators import features as ft
 from riskbook.operators import fitting as fit
+from riskbook.operators import ordered
 from riskbook.operators import screening as scr
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
@@ -48,6 +49,23 @@ def test_exact_quantiles_match_numpy(spark):
         assert abs(value - np.percentile(vals, 100 * q)) < 1e-9
 
 
+@pytest.mark.parametrize("shape", ["ties", "skewed", "sorted"])
+def test_bracketed_quantiles_of_large_groups_match_numpy(spark, monkeypatch, shape):
+    """A coarse sketch makes these groups large, so most values are only counted."""
+    monkeypatch.setattr(ordered, "SKETCH_ACCURACY", 200)
+    monkeypatch.setattr(ordered, "SORTED_WHOLE", 3)
+    rng = np.random.default_rng(11)
+    values = {"ties": rng.integers(0, 7, 9000) * 1.0, "skewed": np.exp(3 * rng.normal(size=9000)),
+              "sorted": np.arange(9000.0)}[shape]
+    probs = [0.0, 0.001, 0.02, 0.25, 0.5, 0.9, 0.995, 1.0]
+    df = spark.createDataFrame(pd.DataFrame({"g": np.where(np.arange(9000) < 8500, "a", None), "v": values})).repartition(6)
+    got = exact_quantiles(df, ["g"], "v", probs).collect()
+    assert len(got) == 2 * len(probs)
+    for r in got:
+        own = values[:8500] if r.g == "a" else values[8500:]
+        assert r.value == pytest.approx(np.percentile(own, 100 * r.q), rel=1e-12), (r.g, r.q)
+
+
 def _brute_auc(y, s):
     pos, neg = s[y == 1], s[y == 0]
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
@@ -87,6 +105,19 @@ def test_concordance_matches_pairwise_count(spark):
     assert abs(r["c_index"] - round((conc + 0.5 * ties) / pairs, 4)) < 1e-9
 
 
+def test_concordance_of_several_groups_and_continuous_scores(spark):
+    rows = [(m, float(RNG.random()), float(RNG.integers(1, 40)), int(RNG.integers(0, 2))) for m in "ab" for _ in range(300)]
+    rows += [("none", 0.5, 3.0, 0), ("none", 0.4, 5.0, 0)]
+    df = spark.createDataFrame(rows, "model string, score double, duration double, event int").repartition(5)
+    found = {r.model: r for r in sv.concordance(df, ["model"]).collect()}
+    for m in "ab":
+        own = [r[1:] for r in rows if r[0] == m]
+        pairs = [(s, t) for s, d, e in own if e for t, later, _ in own if later > d]
+        assert found[m].comparable_pairs == len(pairs)
+        assert found[m].c_index == pytest.approx(sum(s > t for s, t in pairs) / len(pairs), abs=6e-5)
+    assert (found["none"].comparable_pairs, found["none"].c_index) == (0, 0.5)
+
+
 def test_ks_screen_matches_direct_statistic(spark):
     n = 300
     y = RNG.integers(0, 2, n)
