@@ -26,7 +26,6 @@ TOTAL_CAPITAL_RATE = 0.105
 APPROACHES = ("irb_advanced", "standardized")
 # Order in which capital buffers stack on top of risk-weighted assets.
 BUFFER_ORDER = ["minimum", "conservation", "countercyclical", "systemic"]
-MAX_SCENARIOS = 10_000
 
 
 def el_column() -> "F.Column":
@@ -140,26 +139,18 @@ def economic_capital(scores: DataFrame, confidence: float = 0.999, by=RUN_KEYS)
         F.when(F.col("EL") > 0, F.lit(100.0) * ec / F.col("EL")).otherwise(0.0).alias("ec_as_pct_el"))
 
 
-def scenario_literal(scenarios: DataFrame, max_rows: int = MAX_SCENARIOS) -> "F.Column":
-    """The scenario table as an array literal, after checking that it is small."""
-    rows = scenarios.select("scenario", "unemployment_delta", "gdp_delta",
-                            "property_value_delta").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} scenarios; split the scenario table")
-    return F.array(*[F.struct(F.lit(r["scenario"]).alias("scenario"),
-                              F.lit(r["unemployment_delta"]).cast("double").alias("du"),
-                              F.lit(r["gdp_delta"]).cast("double").alias("dg"),
-                              F.lit(r["property_value_delta"]).cast("double").alias("dp"))
-                     for r in rows]) if rows else F.array().cast(
-        "array<struct<scenario:string,du:double,dg:double,dp:double>>")
-
-
 def under_scenarios(run: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Each scored row once per scenario, with the scenario's shocks (no join)."""
-    return (run.withColumn("__s", F.explode(scenario_literal(scenarios)))
-            .withColumn("scenario", F.col("__s.scenario"))
-            .withColumn("__du", F.col("__s.du")).withColumn("__dg", F.col("__s.dg"))
-            .withColumn("__dp", F.col("__s.dp")).drop("__s"))
+    """Each scored row once per scenario, with the scenario's shocks.
+
+    The scenarios travel with the rows as one array, so the book is never shuffled.
+    """
+    shocks = F.struct("scenario", F.col("unemployment_delta").cast("double").alias("du"),
+                      F.col("gdp_delta").cast("double").alias("dg"),
+                      F.col("property_value_delta").cast("double").alias("dp"))
+    packed = scenarios.agg(F.collect_list(shocks).alias("__all"))
+    return (run.crossJoin(F.broadcast(packed)).withColumn("__s", F.explode("__all")).withColumns({
+        "scenario": F.col("__s.scenario"), "__du": F.col("__s.du"), "__dg": F.col("__s.dg"), "__dp": F.col("__s.dp")})
+        .drop("__s", "__all"))
 
 
 def scenario_pds(run: DataFrame, scenarios: DataFrame) -> DataFrame:

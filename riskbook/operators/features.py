@@ -52,7 +52,8 @@ ID_COLUMNS = ["loan_id", "customer_id", "branch_id"]
 OUTCOME_COLUMNS = ["default_flag", "months_to_default", "lgd", "ead"]
 IMPUTE_COLUMNS = ["age", "employment_years", "annual_income", "credit_score", "num_delinquencies_2y",
                   "other_debt", "credit_utilization", "property_value"]
-MAX_CATEGORY_VALUES = 100_000
+#: Columns with at most this many distinct values are coded by literals, others by a join with their dictionary.
+LITERAL_VALUES = 1_000
 
 
 def ratio_columns() -> dict:
@@ -119,34 +120,45 @@ def with_base_features(book: DataFrame) -> DataFrame:
     return df.withColumns(macro_stress_columns())
 
 
-def fit_category_codes(df: DataFrame, columns=CODED_COLUMNS) -> dict[str, list[str]]:
-    """Sorted distinct values of each coded column (NULL as 'nan'), learned in one aggregate."""
-    aggs = [F.array_sort(F.collect_set(F.coalesce(F.col(c).cast("string"), F.lit("nan")))).alias(c)
-            for c in columns]
-    row = df.agg(*aggs).collect()[0]
-    fitted = {c: list(row[c]) for c in columns}
-    for c, values in fitted.items():
-        if len(values) > MAX_CATEGORY_VALUES:
-            raise ValueError(f"{c} has {len(values)} distinct values; it is not a category")
-    return fitted
+def _text(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit("nan"))
 
 
-def category_code_columns(fitted: dict[str, list[str]]) -> dict:
-    """<col>_encoded = 0-based position among the fitted values; an unseen value gets len(values)."""
-    out = {}
-    for c, values in fitted.items():
-        arr = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
-        pos = F.array_position(arr, F.coalesce(F.col(c).cast("string"), F.lit("nan")))
-        out[f"{c}_encoded"] = F.when(pos > 0, pos - F.lit(1)).otherwise(F.lit(len(values))).cast("int")
-    return out
+def with_category_codes(df: DataFrame, columns: list[str] = CODED_COLUMNS) -> DataFrame:
+    """Add <col>_encoded: the 0-based position of the row's value among the column's sorted distinct values.
 
-
-def feature_table(book: DataFrame, codes: dict[str, list[str]] | None = None) -> DataFrame:
-    """The full feature table; category codes are fitted on ``book`` unless given."""
-    df = with_base_features(book)
-    if codes is None:
-        codes = fit_category_codes(df)
-    return df.withColumns(category_code_columns(codes))
+    NULL counts as 'nan'. The few values of an ordinary category become literals.
+    A column with many gets a dictionary whose positions are distributed running
+    counts, and meets it in a join.
+    """
+    items = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _text(c).alias("value")) for c in columns]))
+    values = df.select(items.alias("__v")).select("__v.*").distinct().persist()
+    try:
+        sizes = {r["column"]: r["count"] for r in values.groupBy("column").count().collect()}
+        few = [c for c in columns if sizes.get(c, 0) <= LITERAL_VALUES]
+        known: dict[str, list[str]] = {c: [] for c in few}
+        for r in values.where(F.col("column").isin(few)).collect():
+            known[r["column"]].append(r["value"])
+        codes = {}
+        for c, found in known.items():
+            sorted_values = F.array(*map(F.lit, sorted(found, key=lambda v: v.encode()))).cast("array<string>")
+            codes[f"{c}_encoded"] = (F.array_position(sorted_values, _text(c)) - F.lit(1)).cast("int")
+        out = df.withColumns(codes)
+        many = [c for c in columns if c not in known]
+        if many:
+            ranked = row_positions(values.where(F.col("column").isin(many)), ["column"], [("value", True)])
+            for c in many:
+                dictionary = ranked.where(F.col("column") == c).select(
+                    F.col("value").alias("__value"), (F.col("position") - 1).cast("int").alias(f"{c}_encoded"))
+                out = out.join(dictionary, _text(c) == F.col("__value"), "left").drop("__value")
+        return out
+    finally:
+        values.unpersist()
+
+
+def feature_table(book: DataFrame) -> DataFrame:
+    """The full feature table, with category codes over the whole book."""
+    return with_category_codes(with_base_features(book))
 
 
 def numeric_feature_names(df: DataFrame, include_outcomes: bool = False) -> list[str]:

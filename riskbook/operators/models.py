@@ -199,12 +199,10 @@ def load_pd_model(spark: SparkSession, path: str, kind: str, inputs: list[str]):
 
 # ---------------------------------------------------------------- LGD
 
-def lgd_frame(book: DataFrame, codes: dict | None = None) -> DataFrame:
+def lgd_frame(book: DataFrame) -> DataFrame:
     """Every loan with the 17 LGD inputs (codes fitted on the whole book)."""
     df = with_loan_derivations(book)
-    cat = ["purpose", "region", "home_ownership"]
-    codes = codes or ft.fit_category_codes(df, cat)
-    return df.withColumns(ft.category_code_columns(codes)).select(
+    return ft.with_category_codes(df, ["purpose", "region", "home_ownership"]).select(
         "loan_id", *LGD_INPUTS, "default_flag", "lgd")
 
 
@@ -256,8 +254,7 @@ def predict_value(model, df: DataFrame, inputs: list[str], out: str) -> DataFram
 
 def ead_frame(book: DataFrame) -> DataFrame:
     df = with_ccf_exposure(with_loan_derivations(book))
-    codes = ft.fit_category_codes(df, ["purpose"])
-    return df.withColumns(ft.category_code_columns(codes))
+    return ft.with_category_codes(df, ["purpose"])
 
 
 def cox_eta(coefs: dict[str, float], inputs: list[str]):

@@ -309,6 +309,29 @@ def psi_from_bins(bins: DataFrame, group_cols: list[str] | None = None) -> DataF
     return agg.withColumn("status", psi_status(F.col("psi")))
 
 
+def feature_stability(table: DataFrame, features: list[str], is_expected: Column, n_bins: int = 10) -> DataFrame:
+    """PSI of every feature between the expected rows and the others, and each side's share of missing values.
+
+    All features are taken together: one row per loan and feature, aggregated by
+    feature. psi and status are NULL where a side has no value.
+    """
+    items = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features]))
+    long = table.select(F.coalesce(is_expected, F.lit(False)).alias("expected"), items.alias("__f")).select("expected", "__f.*")
+    present = F.col("value").isNotNull() & ~F.isnan("value")
+
+    def share_missing(side: Column) -> Column:
+        return F.avg(F.when(side, F.when(present, 0.0).otherwise(1.0)))
+
+    missing = long.groupBy("feature").agg(share_missing(F.col("expected")).alias("missing_training"),
+                                          share_missing(~F.col("expected")).alias("missing_current"))
+    drift = psi_from_bins(psi_bins(long.where("expected"), long.where("not expected"), "value", n_bins, ["feature"]), ["feature"])
+    names = table.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    both = (F.col("missing_training") < 1) & (F.col("missing_current") < 1)
+    return attach_small(attach_small(names, missing, ["feature"], "left"), drift, ["feature"], "left").select(
+        "feature", F.when(both, F.col("psi")).alias("psi"), F.when(both, F.col("status")).alias("status"),
+        "missing_training", "missing_current")
+
+
 # ---------------------------------------------------------------- migration
 
 def migration_matrix(pairs: DataFrame, labels: list[str] | None = None) -> DataFrame:

@@ -248,9 +248,7 @@ FROM derived"""
 def category_codes(spark: SparkSession, root: str) -> DataFrame:
     """Sorted-position codes of the three text categories and four bands."""
     df = dv.with_loan_derivations(book(spark, root)).withColumns(ft.band_columns())
-    codes = ft.fit_category_codes(df)
-    cols = ft.category_code_columns(codes)
-    return df.select("loan_id", *[cols[f"{c}_encoded"].alias(f"{c}_encoded") for c in ft.CODED_COLUMNS])
+    return ft.with_category_codes(df).select("loan_id", *[f"{c}_encoded" for c in ft.CODED_COLUMNS])
 
 
 CATEGORY_CODES_SQL = (f"WITH {DERIVED_CTE}, banded AS (SELECT *, " + ", ".join(

@@ -16,6 +16,8 @@ from riskbook.operators import features as ft
 from riskbook.operators import models as M
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
+from riskbook.operators.ordered import row_positions
+from riskbook.plans.validation_queries import validation_figures
 from riskbook.session import fresh_dir, input_fingerprint, join_path, path_exists, work_dir
 from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.loan_book import load_clean_book
@@ -150,6 +152,27 @@ def pd_score(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def pd_holdout_validation(spark: SparkSession, root: str, out_root: str | None = None, seed: int = 42) -> DataFrame:
+    """Validate the saved chosen PD model on the loans that it hasn't learned from.
+
+    Stability compares two halves of these loans, dealt by a hash of their key.
+    The score and label of each are written as ``scores`` under ``out_root``, with
+    the figures and details beside them.
+    """
+    out = out_root or fresh_dir(spark, "pd_holdout_validation")
+    book = load_clean_book(spark, root)
+    test = ft.holdout_split(book, seed).where(F.col("split") == "test").select("loan_id")
+    scored = pd_score(spark, root).select("loan_id", F.col("pd").alias("pd_score")).join(test, "loan_id").join(
+        book.select("loan_id", "default_flag"), "loan_id")
+    dealt = row_positions(scored.withColumn("order", F.xxhash64("loan_id", F.lit("half"))), [],
+                          [("order", True), ("loan_id", True)]).drop("order")
+    dealt.withColumn("model", F.lit("pd_chosen")).write.mode("overwrite").parquet(join_path(out, "scores"))
+    rows = spark.read.parquet(join_path(out, "scores"))
+    half = rows.count() // 2
+    return validation_figures(rows, ["model"], rows.where(F.col("position") <= half), rows.where(F.col("position") > half),
+                              out).drop("model")
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importance of each input in the chosen PD model, as a percentage, descending."""
     out = _model_root(spark, root, "pd_chosen")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from riskbook.operators import validation as V
 from riskbook.plans.book_queries import REALIZED_LOSS_SQL, RISK_BANDS_SQL
 from riskbook.plans.sql_common import CLEAN_BOOK_CTE, DERIVED_CTE
 from riskbook.session import fresh_dir, join_path
+from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.sources.scores import (CHALLENGER, CHAMPION, RUN_KEYS, earliest_run, read_scores,
                                      scored_book, select_run)
@@ -363,17 +366,28 @@ def model_validation_run(spark: SparkSession, root: str, model_name: str = CHAMP
     keys = RUN_KEYS
     out = join_path(out_root or fresh_dir(spark, "validation"),
                     f"{model_name}_{str(scored_at).replace(' ', 'T').replace(':', '')}")
-    disc = V.discrimination(rows, keys)
-    ar = V.accuracy_ratio(rows, keys)
+    base = None
+    if baseline_scored_at is not None:
+        base = select_run(scores, model_name, baseline_scored_at)
+    return validation_figures(rows, keys, base, run, out)
+
+
+def validation_figures(rows: DataFrame, keys: list[str], base: DataFrame | None, actual: DataFrame,
+                       out: str) -> DataFrame:
+    """All validation figures of scored rows with outcomes, which ``keys`` name as one run.
+
+    Stability compares the scores of ``actual`` with those of ``base``; without it,
+    it is NULL. Details and a summary are written under ``out``.
+    """
+    spark = rows.sparkSession
     hl_groups = V.hosmer_lemeshow_groups(rows, keys, 10)
     hl_groups.write.mode("overwrite").parquet(join_path(out, "hosmer_lemeshow_groups"))
     hl = V.hosmer_lemeshow(rows, keys, 10, detail=spark.read.parquet(join_path(out, "hosmer_lemeshow_groups")))
     bt = V.binomial_backtest(V.backtest_groups(rows).filter(F.col("grade") == "ALL"))
-    res = disc.join(ar, keys).join(hl, keys).crossJoin(bt.select(
+    res = V.discrimination(rows, keys).join(V.accuracy_ratio(rows, keys), keys).join(hl, keys).crossJoin(bt.select(
         F.col("actual_to_expected"), F.col("p_value").alias("backtest_p_value"), F.col("zone").alias("traffic_light")))
-    if baseline_scored_at is not None:
-        base = select_run(scores, model_name, baseline_scored_at).filter(F.col("pd_score").isNotNull())
-        bins = V.psi_bins(base, run.filter(F.col("pd_score").isNotNull()), "pd_score", 10)
+    if base is not None:
+        bins = V.psi_bins(base, actual, "pd_score", 10)
         bins.write.mode("overwrite").parquet(join_path(out, "psi_bins"))
         p = V.psi_from_bins(spark.read.parquet(join_path(out, "psi_bins")))
     else:
@@ -384,12 +398,11 @@ def model_validation_run(spark: SparkSession, root: str, model_name: str = CHAMP
         "psi", F.col("status").alias("psi_status"), "actual_to_expected", "backtest_p_value", "traffic_light")
     res.write.mode("overwrite").parquet(join_path(out, "result"))
     res = spark.read.parquet(join_path(out, "result"))
-    summary = validation_summary(res)
-    summary.write.mode("overwrite").parquet(join_path(out, "summary"))
+    validation_summary(res, keys).write.mode("overwrite").parquet(join_path(out, "summary"))
     return res
 
 
-def validation_summary(result: DataFrame) -> DataFrame:
+def validation_summary(result: DataFrame, keys: list[str] = RUN_KEYS) -> DataFrame:
     """Scalar validation results as (test, metric, value, text_value) rows."""
     num = {"discrimination": ["auc", "gini", "ks_statistic", "accuracy_ratio"],
            "hosmer_lemeshow": ["hl_chi2", "hl_p_value"], "psi": ["psi"],
@@ -399,7 +412,7 @@ def validation_summary(result: DataFrame) -> DataFrame:
                       F.lit(None).cast("string").alias("text_value")) for t, ms in num.items() for m in ms]
     items += [F.struct(F.lit(t).alias("test"), F.lit(m).alias("metric"), F.lit(None).cast("double").alias("value"),
                        F.col(m).cast("string").alias("text_value")) for t, ms in txt.items() for m in ms]
-    return result.select(*RUN_KEYS, F.explode(F.array(*items)).alias("__r")).select(*RUN_KEYS, "__r.*")
+    return result.select(*keys, F.explode(F.array(*items)).alias("__r")).select(*keys, "__r.*")
 
 
 
@@ -485,3 +498,9 @@ m AS (SELECT a.k AS low, b.k, b.pd_score,
 f AS (SELECT pd_score, max(least) AS calibrated_pd FROM m GROUP BY pd_score)
 SELECT loan_id, pd_score, calibrated_pd FROM run JOIN f USING (pd_score)
 """
+
+
+def feature_stability(spark: SparkSession, root: str, cutoff=date(2024, 7, 1)) -> DataFrame:
+    """Drift of each model input from loans made before ``cutoff`` to later ones, with its share of missing values."""
+    table = load_feature_table(spark, root)
+    return V.feature_stability(table, ft.model_input_names(table), F.col("origination_date") < F.lit(cutoff))

@@ -7,10 +7,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from riskbook.operators import features as ft
 from riskbook.operators import models as M
 from riskbook.plans import export_queries as xq
 from riskbook.plans import model_queries as mq
 from riskbook.session import join_path, work_dir
+from riskbook.sources import export
 from riskbook.sources.export import nested_document
 from riskbook.sources.loan_book import load_clean_book
 from riskbook.streaming import applications as ap
@@ -39,18 +41,44 @@ def test_nested_document_has_one_array_per_section(spark):
     assert doc[0]["second"][0]["r"] == 0.5
 
 
+def test_a_large_section_is_written_beside_the_document(spark, monkeypatch):
+    monkeypatch.setattr(export, "INLINE_ROWS", 100)
+    path = join_path(tempfile.mkdtemp(prefix="export-", dir=work_dir(spark)), "results.json")
+    doc = export.export_results(spark, {"few": spark.range(100), "many": spark.range(101)}, path).first()
+    assert len(doc["few"]) == 100
+    assert doc["many"][0]["n_rows"] == 101 == spark.read.json(doc["many"][0]["folder"]).distinct().count()
+
+
+def test_the_new_pd_model_is_validated_on_test_loans_only(spark, small_root, monkeypatch, tmp_path):
+    """Scores made up from the labels rank every default first, and overstate the defaults."""
+    monkeypatch.setattr(mq, "pd_score", lambda s, root: load_clean_book(s, root).select(
+        "loan_id", (F.col("default_flag") * 0.5 + 0.4 + F.col("loan_id") % 7 / 100).alias("pd")))
+    found = mq.pd_holdout_validation(spark, small_root, str(tmp_path)).first()
+    rows = spark.read.parquet(str(tmp_path / "scores")).toPandas()
+    split = ft.holdout_split(load_clean_book(spark, small_root)).where("split = 'test'").toPandas()
+    assert set(rows["loan_id"]) == set(split["loan_id"]) and found.n_rows == len(rows)
+    assert (found.auc, found.ks_statistic) == (1.0, 1.0) and found.psi >= 0
+    assert found.actual_to_expected == pytest.approx(rows["default_flag"].sum() / rows["pd_score"].sum(), abs=1e-4)
+    summary = spark.read.parquet(str(tmp_path / "summary")).collect()
+    assert {(r.test, r.metric): r.value for r in summary}[("discrimination", "auc")] == 1.0
+
+
 def test_risk_run_export_writes_every_section(spark, small_root):
     out = tempfile.mkdtemp(prefix="risk-run-", dir=work_dir(spark))
     doc = xq.risk_run_export(spark, small_root, out_root=out).collect()
     assert len(doc) == 1
-    sections = ["portfolio", "features", "pd_models", "lgd_model", "ead_model", "validation",
-                "capital_by_grade", "economic_capital", "stress_scenarios", "new_model_capital",
-                "new_model_economic_capital", "new_model_stress_scenarios"]
+    sections = ["portfolio", "features", "screening", "pd_models", "pd_holdout", "lgd_model", "ead_model", "validation",
+                "capital_by_grade", "economic_capital", "stress_scenarios", "new_model_cycle", "new_model_capital",
+                "new_model_economic_capital", "new_model_stress_scenarios", "modelled_capital"]
     assert list(doc[0].asDict()) == sections
     files = [f for f in os.listdir(join_path(out, "results.json")) if f.endswith(".json")]
     with open(join_path(join_path(out, "results.json"), files[0])) as fh:
         written = json.loads(fh.readline())
     assert list(written) == sections
+    assert all(written.values()), "every section has a row"
+    assert len(written["screening"][0]["top_features"]) == 10
+    assert written["pd_holdout"][0]["n_rows"] > 0 and written["pd_holdout"][0]["traffic_light"]
+    assert written["new_model_cycle"][0]["mean_pit_stressed"] > written["new_model_cycle"][0]["mean_pit_base"]
     assert sum(r["chosen"] for r in written["pd_models"]) == 1
     assert any(r["grade"] == "ALL" for r in written["capital_by_grade"])
     assert {r["scenario"] for r in written["stress_scenarios"]} >= {"baseline", "adverse"}
