@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, root), where ``root`` holds the reference tables
 (labels, benchmark) as ``<name>.parquet``, and works on what the stage before it
-kept. All but the last return documents with all their columns.
+kept. All but the last return documents with all their columns, extra ones
+included. A null text counts as an empty one, and an empty table gives an empty
+result. Rows without a ``doc_id`` are never dropped as duplicates; rows that
+repeat one stay or go together.
 """
 
 from __future__ import annotations
@@ -19,22 +22,22 @@ from riskbook.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the toxicity classifier rejects."""
+    """Drop documents that the toxicity classifier rejects; one whose language has no labels is judged by the common threshold."""
     return drop_toxic(docs, toxicity_model(spark, root, docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first of equal texts."""
+    """Of equal texts keep the row with the smallest id; empty texts are equal to each other."""
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group with linked fingerprints."""
+    """Of each group with linked fingerprints keep the document with the smallest id."""
     return drop_near_duplicates(docs, shingle=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that copy benchmark passages."""
+    """Drop documents of which benchmark passages make up a twentieth of the words or more."""
     return drop_contaminated(docs, read_table(spark, root, "benchmark"))
 
 
