@@ -213,3 +213,38 @@ def factor_stress_pd(scores: DataFrame, stress_z: float = -2.0, by=RUN_KEYS) ->
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("pd_score").alias("mean_pd"),
                                  F.avg("__base").alias("mean_pit_base"),
                                  F.avg("__stress").alias("mean_pit_stressed"))
+
+
+# ---------------------------------------------------------------- movement between runs
+
+def capital_flow(earlier: DataFrame, later: DataFrame, maturity: float = 2.5) -> DataFrame:
+    """What moved risk-weighted assets and expected loss from one run to a later one.
+
+    Loans that left and loans that are new count whole. For loans in both runs
+    exposure, PD and LGD change one after another, so the drivers add up from
+    ``opening`` to ``closing``. A loan is in a run if it has all three scores there.
+    """
+    def run(scores, k):
+        return scores.select("loan_id", F.col("pd_score").alias(f"pd{k}"), F.col("lgd_score").alias(f"lgd{k}"),
+                             F.col("ead_score").alias(f"ead{k}")).dropna()
+    both = run(earlier, 1).join(run(later, 2), "loan_id", "full_outer")
+    # Values after each change; NULL where the loan lacks one of the runs that they need.
+    steps = [("pd1", "lgd1", "ead1"), ("pd1", "lgd1", "ead2"), ("pd2", "lgd1", "ead2"), ("pd2", "lgd2", "ead2")]
+    for i, (p, lgd, ead) in enumerate(steps):
+        both = with_irb_risk_weight(both, p, lgd, f"weight{i}", maturity).withColumns({
+            f"rwa{i}": F.col(ead) * F.col(f"weight{i}"), f"el{i}": F.col(p) * F.col(lgd) * F.col(ead)})
+
+    def part(driver, value, where=F.lit(True)):
+        rwa, el = (F.when(where, value(m)) for m in ("rwa", "el"))
+        return F.struct(F.lit(driver).alias("driver"), F.count(el).alias("n_loans"),
+                        F.coalesce(F.sum(rwa), F.lit(0.0)).alias("rwa"),
+                        F.coalesce(F.sum(el), F.lit(0.0)).alias("expected_loss"))
+
+    def change(i):
+        return lambda m: F.col(f"{m}{i}") - F.col(f"{m}{i - 1}")
+    return both.agg(F.array(
+        part("opening", lambda m: F.col(f"{m}0")),
+        part("left", lambda m: -F.col(f"{m}0"), F.col("el3").isNull()),
+        part("new", lambda m: F.col(f"{m}3"), F.col("el0").isNull()),
+        part("exposure", change(1)), part("default_risk", change(2)), part("severity", change(3)),
+        part("closing", lambda m: F.col(f"{m}3"))).alias("parts")).select(F.inline("parts"))

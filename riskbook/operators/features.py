@@ -46,6 +46,10 @@ BAND_SOURCES = {"score_bin": "credit_score", "dti_bin": "dti_ratio", "ltv_bin":
                 "age_bin": "age"}
 CODED_COLUMNS = ["purpose", "home_ownership", "region", "score_bin", "dti_bin", "ltv_bin", "age_bin"]
 MACRO_FEATURES = ["macro_stress_index", "recession_indicator", "housing_stress"]
+MACRO_COLUMNS = ["unemployment_rate", "gdp_growth", "fed_funds_rate", "hpi_change"]
+#: All inputs that depend on the economy at origination.
+ECONOMY_INPUTS = [*MACRO_COLUMNS, *MACRO_FEATURES, *(
+    name for name, factors in INTERACTIONS.items() if set(factors) & set(MACRO_COLUMNS))]
 
 # Columns that are keys, dates, text or outcomes: never model inputs.
 ID_COLUMNS = ["loan_id", "customer_id", "branch_id"]

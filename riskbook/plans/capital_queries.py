@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.operators import capital as cap
-from riskbook.sources.scores import read_scores, select_run
+from riskbook.operators.loss_distribution import portfolio_loss
+from riskbook.sources.scores import CHAMPION, earliest_run, read_scores, select_run
 from riskbook.sources.tables import read_table
 
 
@@ -196,3 +197,20 @@ def approx_score_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
                       F.posexplode("__v").alias("__i", "value")).select(
         "model_name", "scored_at",
         F.round((F.col("__i") + 1) / F.lit(10.0), 1).alias("q"), "value")
+
+
+def capital_flow_statement(spark: SparkSession, root: str, model_name: str = CHAMPION, earlier_at=None,
+                           later_at=None) -> DataFrame:
+    """Risk-weighted assets and expected loss of two runs of a model, and what moved them.
+
+    Compares the model's first run with its latest unless other run times are given.
+    """
+    scores = _scores(spark, root)
+    earlier = earliest_run(scores, model_name) if earlier_at is None else select_run(scores, model_name, earlier_at)
+    return cap.capital_flow(earlier, select_run(scores, model_name, later_at))
+
+
+def portfolio_loss_distribution(spark: SparkSession, root: str, confidences: tuple[float, ...] = (0.95, 0.999),
+                                model_name: str = CHAMPION, scored_at=None) -> DataFrame:
+    """Value at risk and expected shortfall of a scored book whose loans default together in bad times."""
+    return portfolio_loss(select_run(_scores(spark, root), model_name, scored_at), confidences)

@@ -6,21 +6,25 @@ so the jobs that select, score, blend or explain a model fit it only once.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.functions.numeric import clip, round_half_even
+from riskbook.operators import conversion
 from riskbook.operators import features as ft
 from riskbook.operators import models as M
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
 from riskbook.operators.ordered import row_positions
 from riskbook.plans.validation_queries import validation_figures
-from riskbook.session import fresh_dir, input_fingerprint, join_path, path_exists, work_dir
+from riskbook.plans.sql_common import DERIVED_CTE, clip as sql_clip, rnd
+from riskbook.session import ensure_checkpoint_dir, fresh_dir, input_fingerprint, join_path, path_exists, work_dir
 from riskbook.sources.feature_store import load_feature_table
-from riskbook.sources.loan_book import load_clean_book
+from riskbook.sources.loan_book import VALID_PURPOSES, load_clean_book
 from riskbook.sources.tables import read_table
 
 PD_TREES, PD_DEPTH = 300, 6
@@ -185,6 +189,48 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
                                  "model string, feature string, importance double, importance_pct double")
 
 
+def pd_yearly_backtest(spark: SparkSession, root: str, backtest_years: int = 3, data_end: str = "2025-06-30") -> DataFrame:
+    """Predicted against realised defaults of each recent year's loans, by a model that knows only earlier loans.
+
+    A default counts if it came within twelve months. Each year's model learns
+    from the loans whose twelve months were over when the year began; medians and
+    scales come from them too, and category codes, which depend on the whole book, give
+    way to one indicator per purpose. The economy at origination is left out: a few years of it
+    say nothing about rates never seen before. Without both outcomes among them the model's figures are NULL.
+    """
+    # The latest years that ended at least twelve months before the data.
+    last = date.fromisoformat(data_end)
+    newest = last.year - 1 if (last.month, last.day) == (12, 31) else last.year - 2
+    years = list(range(newest - backtest_years + 1, newest + 1))
+    default = F.coalesce((F.col("default_flag") == 1) & (F.col("months_to_default") <= 12), F.lit(False))
+    ensure_checkpoint_dir(spark)
+    table = load_feature_table(spark, root)
+    inputs = [c for c in ft.model_input_names(table) if not c.endswith("_encoded") and c not in ft.ECONOMY_INPUTS]
+    purposes = {f"purpose_{p}": (F.col("purpose") == p).cast("double") for p in VALID_PURPOSES}
+    rows = table.where((F.col("default_flag") == 0) | F.col("months_to_default").isNotNull()).withColumns(purposes).select(
+        "loan_id", F.year("origination_date").alias("year"), default.cast("int").alias("default_flag"), *inputs, *purposes)
+    inputs += purposes
+    counts = {r["year"]: r for r in rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("default_flag").alias("defaults")).collect()}
+    results = []
+    for year in (y for y in years if y in counts):
+        known = [c for y, c in counts.items() if y < year - 1]
+        n, defaults = sum(c["n"] for c in known), sum(c["defaults"] for c in known)
+        figures = (None, None, None, None)
+        if 0 < defaults < n:
+            train = rows.where(F.col("year") < year - 1)
+            prep = M.fit_prep(train, inputs)
+            model = M.fit_pd_logistic(prep.apply(train), inputs, weighted=False)
+            scored = M.predict_probability(model, prep.apply(rows.where(F.col("year") == year)), inputs, "pd_score").select(
+                "loan_id", "year", "default_flag", "pd_score").checkpoint()
+            test = V.binomial_backtest(V.backtest_groups(scored).where(F.col("grade") == "ALL")).first()
+            auc = V.discrimination(scored, ["year"]).first()["auc"]
+            figures = (test["expected"], auc, test["actual_to_expected"], test["zone"])
+        results.append((year, n, counts[year]["n"], counts[year]["defaults"], *figures))
+    return spark.createDataFrame(results, "year int, n_training long, n_loans long, n_defaults long, "
+                                          "expected_defaults double, auc double, actual_to_expected double, traffic_light string")
+
+
 # ---------------------------------------------------------------- LGD
 
 def lgd_training_set(spark: SparkSession, root: str) -> DataFrame:
@@ -350,3 +396,32 @@ def ead_training_run(spark: SparkSession, root: str, n_trees: int = EAD_TREES, d
     test = pred.filter((F.col("split") == "test") & F.col("ead").isNotNull()).withColumn("ead_score", M.floor_ead())
     acc = V.ead_accuracy(test.withColumn("model", F.lit("cox")), ["model"])
     return c.join(acc, "model").withColumn("cox_converged", F.lit(bool(res.converged)))
+
+
+def ccf_estimation(spark: SparkSession, root: str, n_bins: int = 10, out_root: str | None = None) -> DataFrame:
+    """Conversion factor and exposure at default of every revolving loan, learned from those that defaulted.
+
+    The factor of each utilisation bin is written as ``conversion_factors`` under ``out_root``, for later loans.
+    """
+    lines = conversion.revolving_lines(load_clean_book(spark, root))
+    path = join_path(out_root or fresh_dir(spark, "ccf_estimation"), "conversion_factors")
+    conversion.fit_conversion_factors(lines, n_bins).write.mode("overwrite").parquet(path)
+    return conversion.apply_conversion_factors(lines, spark.read.parquet(path))
+
+
+CCF_ESTIMATION_SQL = f"""WITH {DERIVED_CTE},
+lines AS (SELECT loan_id, loan_amount, ead, default_flag, credit_utilization AS u,
+    {rnd('CASE WHEN revolving_balance IS NOT NULL THEN greatest(total_credit_limit - revolving_balance, 0) END', 0)} AS undrawn
+  FROM derived WHERE purpose IN ('credit_card', 'home_equity')),
+learned AS (SELECT u, {sql_clip('(ead - loan_amount) / undrawn', '0.1e0', '1e0')} AS realised
+  FROM lines WHERE default_flag = 1 AND undrawn > 0),
+e AS (SELECT list_sort(list_distinct(quantile_cont(u, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS edges FROM learned),
+binned AS (SELECT lines.*, CASE WHEN u IS NOT NULL AND len(edges) > 0 THEN least(greatest(
+    len(list_filter(edges, lambda x: x < u)) - 1, 0), greatest(len(edges) - 2, 0)) END AS bin FROM lines, e),
+factors AS (SELECT least(greatest(len(list_filter(edges, lambda x: x < u)) - 1, 0), greatest(len(edges) - 2, 0)) AS bin,
+    avg(realised) AS factor FROM learned, e GROUP BY 1),
+judged AS (SELECT b.*, CASE WHEN b.bin IS NOT NULL THEN coalesce(factor, (SELECT avg(realised) FROM learned)) END AS ccf
+  FROM binned b LEFT JOIN factors f ON f.bin = b.bin)
+SELECT loan_id, CAST(bin AS INTEGER) AS ccf_bin, ccf AS estimated_ccf,
+  {sql_clip('loan_amount + undrawn * ccf', '0.9e0 * loan_amount', '1.5e0 * loan_amount')} AS estimated_ead FROM judged
+"""

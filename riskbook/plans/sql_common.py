@@ -10,13 +10,13 @@ _SPACE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
           r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
 
-def _norm(col: str) -> str:
+def normalised(col: str) -> str:
     return (f"translate(lower(regexp_replace({col}, '^{_SPACE}+|{_SPACE}+$', '', 'g')), '- ', '__')")
 
 
 _DOUBLES = [f.name for f in LOANS_SCHEMA.fields if f.dataType.typeName() == "double"]
 _REPLACE = ", ".join([f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _DOUBLES]
-                     + [f"{_norm(c)} AS {c}" for c in ("purpose", "home_ownership", "region")])
+                     + [f"{normalised(c)} AS {c}" for c in ("purpose", "home_ownership", "region")])
 
 CLEAN_BOOK_CTE = f"""
 norm_loans AS (SELECT * REPLACE ({_REPLACE}) FROM loans),
