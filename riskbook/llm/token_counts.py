@@ -4,6 +4,7 @@ A document's pre-tokens are the leaves of a segment tree of character and token
 counts. An edit re-encodes only the leaves that it can affect: from the last
 boundary that the change is too far away to move, to the first old boundary
 behind it that the new split meets again. The sums above them are then updated.
+Leaves can be stored with the edited text, so the next edits find the tree as it was left.
 """
 
 from __future__ import annotations
@@ -52,20 +53,28 @@ class Counter(dict):
 class TokenTree:
     """A text with a segment tree of (characters, tokens) over its pre-tokens."""
 
-    def __init__(self, text: str, counter: Counter):
-        self.text, self.counter = text, counter
-        pieces = counter.split.findall(text)
-        self.leaves = 1 << max(len(pieces) - 1, 0).bit_length()
-        self.sums = np.zeros((2 * self.leaves, 2), dtype=np.int64)
-        if pieces:
-            own = self.sums[self.leaves:self.leaves + len(pieces)]
-            own[:, 0] = list(map(len, pieces))
-            own[:, 1] = list(map(counter.__getitem__, pieces))
-        size = self.leaves
+    def __init__(self, text: str, counter: Counter, stored: bytes | None = None):
+        """Build the tree from its ``stored`` leaves, which must belong to the text, or by encoding the text."""
+        self.text, self.counter, self.encoded = text, counter, 0
+        if stored is None:
+            pieces = counter.split.findall(text)
+            self._build(np.array([list(map(len, pieces)), list(map(counter.__getitem__, pieces))], dtype=np.int64).T)
+        else:
+            self._build(np.frombuffer(stored, dtype="<i4").reshape(-1, 2))
+
+    def _build(self, own: np.ndarray) -> None:
+        """Make a tree of the given leaves, each a pre-token's (characters, tokens)."""
+        self.leaves = size = 1 << max(len(own) - 1, 0).bit_length()
+        self.sums = np.zeros((2 * size, 2), dtype=np.int64)
+        self.sums[size:size + len(own)] = own
         while size > 1:
             self.sums[size // 2:size] = self.sums[size:2 * size:2] + self.sums[size + 1:2 * size:2]
             size //= 2
-        self.encoded = 0
+
+    def stored(self) -> bytes:
+        """The leaves as little-endian 32-bit pairs (characters, tokens)."""
+        own = self.sums[self.leaves:]
+        return own[own[:, 0] > 0].astype("<i4").tobytes()
 
     @property
     def tokens(self) -> int:
@@ -88,10 +97,10 @@ class TokenTree:
         first, at = self._leaf(max(start - LOOKAHEAD, 0))
         self.text = self.text[:start] + replacement + self.text[end:]
         moved = len(replacement) - (end - start)
-        last, boundary, tokens, begun = first + 1, at + int(self.sums[first, 0]), 0, at
+        last, boundary, pieces, begun = first + 1, at + int(self.sums[first, 0]), [], at
         while at < len(self.text):
             piece = self.counter.split.match(self.text, at)[0]
-            tokens += self.counter[piece]
+            pieces.append((len(piece), self.counter[piece]))
             at += len(piece)
             while last < 2 * self.leaves and (boundary < end or boundary + moved < at):
                 boundary += int(self.sums[last, 0])
@@ -101,12 +110,20 @@ class TokenTree:
         else:
             last = 2 * self.leaves
         self.encoded += at - begun
-        self._set(first, last, at - begun, tokens)
+        self._set(first, last, pieces)
 
-    def _set(self, first: int, last: int, characters: int, tokens: int) -> None:
-        """Give the first of some leaves all that they now hold, and add up the nodes above them."""
+    def _set(self, first: int, last: int, pieces: list[tuple[int, int]]) -> None:
+        """Put pre-tokens in the place of some leaves, and add up the nodes above them.
+
+        If they need more leaves than there are, the tree is laid out anew from the leaves' sums.
+        """
+        if len(pieces) > last - first:
+            before, after = self.sums[self.leaves:first], self.sums[last:]
+            self._build(np.concatenate([before[before[:, 0] > 0], pieces, after[after[:, 0] > 0]]))
+            return
         self.sums[first:last] = 0
-        self.sums[first] = characters, tokens
+        if pieces:
+            self.sums[first:first + len(pieces)] = pieces
         first, last = first // 2, (last - 1) // 2
         while first:
             self.sums[first:last + 1] = self.sums[2 * first:2 * last + 2:2] + self.sums[2 * first + 1:2 * last + 2:2]
@@ -114,8 +131,12 @@ class TokenTree:
 
 
 def count_edited(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                 edits_col: str = "edits") -> DataFrame:
-    """(id, n_tokens_before, n_tokens, n_chars, n_chars_encoded) of every row.
+                 edits_col: str = "edits", tree_col: str | None = None, keep_trees: bool = False) -> DataFrame:
+    """(id, n_tokens_before, n_tokens, n_chars, n_chars_encoded[, text, tree]) of every row.
+
+    With ``keep_trees`` the edited text and its tree are returned too. Written
+    and given back as the text and ``tree_col`` of the next edits, they save
+    encoding the text again; a row without a tree gets a new one.
 
     ``edits`` lists changes (start, end, replacement), each in characters of the
     text as the one before left it. Null texts are empty, null lists hold no
@@ -124,27 +145,31 @@ def count_edited(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     """
     change = "array<struct<start: long, end: long, replacement: string>>"
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
-                       F.col(edits_col).cast(change).alias("edits"))
+                       F.col(edits_col).cast(change).alias("edits"),
+                       (F.lit(None) if tree_col is None else F.col(tree_col)).cast("binary").alias("tree"))
     kind = rows.schema["id"].dataType
     names = ["n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded"]
-    schema = pa.schema([("id", to_arrow_type(kind)), *((n, pa.int64()) for n in names)])
+    kept = [("text", pa.string()), ("tree", pa.binary())] * keep_trees
+    schema = pa.schema([("id", to_arrow_type(kind)), *((n, pa.int64()) for n in names), *kept])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = Counter(vocabulary)
 
         def counted():
             for batch in batches:
-                for i, text, edits in zip(*batch.columns):
+                for i, text, edits, stored in zip(*batch.columns):
                     if len(counter) > REMEMBERED:
                         counter.clear()
-                    tree = TokenTree(text.as_py(), counter)
+                    tree = TokenTree(text.as_py(), counter, stored.as_py())
                     before = tree.tokens
                     for e in edits.as_py() or []:
                         if e:
                             start = e["start"] or 0
                             tree.edit(start, start if e["end"] is None else e["end"], e["replacement"] or "")
-                    yield i.as_py(), before, tree.tokens, len(tree.text), tree.encoded
+                    figures = i.as_py(), before, tree.tokens, len(tree.text), tree.encoded
+                    yield (*figures, tree.text, tree.stored()) if keep_trees else figures
 
         return to_batches(counted(), schema)
 
-    return rows.mapInArrow(run, f"id {kind.simpleString()}, " + ", ".join(f"{n} long" for n in names))
+    columns = [f"id {kind.simpleString()}", *(f"{n} long" for n in names), *["text string", "tree binary"] * keep_trees]
+    return rows.mapInArrow(run, ", ".join(columns))
