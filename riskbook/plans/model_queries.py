@@ -20,8 +20,9 @@ from riskbook.operators import models as M
 from riskbook.operators import survival as sv
 from riskbook.operators import validation as V
 from riskbook.operators.ordered import row_positions
+from riskbook.plans.sql_common import DERIVED_CTE, rnd
+from riskbook.plans.sql_common import clip as sql_clip
 from riskbook.plans.validation_queries import validation_figures
-from riskbook.plans.sql_common import DERIVED_CTE, clip as sql_clip, rnd
 from riskbook.session import ensure_checkpoint_dir, fresh_dir, input_fingerprint, join_path, path_exists, work_dir
 from riskbook.sources.feature_store import load_feature_table
 from riskbook.sources.loan_book import VALID_PURPOSES, load_clean_book
