@@ -27,6 +27,8 @@ STATUS_COLUMNS = ["loan_id", "month", "servicer_id", "days_past_due", "bucket",
                   "scheduled_payment", "paid_amount", "reported_at"]
 #: List of the months in the table and the version that holds each.
 LIST_SCHEMA = "month date, version int"
+#: Parts that each month's loans are dealt into, and so the most files that hold a month.
+MONTH_PARTS = 16
 
 
 def normalise_reports(reports: DataFrame) -> DataFrame:
@@ -41,8 +43,11 @@ def normalise_reports(reports: DataFrame) -> DataFrame:
 
 def latest_reports(reports: DataFrame) -> DataFrame:
     """One row per (loan_id, month): the greatest reported_at (ties are copies)."""
-    w = Window.partitionBy("loan_id", "month").orderBy(F.col("reported_at").desc())
-    return reports.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+    # One shuffle by month and part serves both this choice and the writing by month.
+    part = F.pmod(F.xxhash64("loan_id"), F.lit(MONTH_PARTS))
+    w = Window.partitionBy("month", "__part", "loan_id").orderBy(F.col("reported_at").desc())
+    return reports.withColumn("__part", part).repartition("month", "__part").withColumn(
+        "__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn", "__part")
 
 
 def current_version(spark: SparkSession, table_root: str) -> int | None:
@@ -96,8 +101,8 @@ def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, batch_id
     nxt = 0 if v is None else v + 1
     touched = [r["month"] for r in incoming.select("month").distinct().collect()]
     stored = _read_months(spark, table_root, {m: versions[m] for m in touched if m in versions})
-    (latest_reports(stored.unionByName(incoming)).hint("rebalance", "month").write.mode("overwrite")
-     .partitionBy("month").parquet(join_path(table_root, "months", f"v={nxt}")))
+    latest_reports(stored.unionByName(incoming)).write.mode("overwrite").partitionBy("month").parquet(
+        join_path(table_root, "months", f"v={nxt}"))
     current = versions | dict.fromkeys(touched, nxt)
     spark.createDataFrame(list(current.items()), LIST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         join_path(table_root, "current", f"v={nxt}"))

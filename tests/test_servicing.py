@@ -58,3 +58,9 @@ def test_an_empty_first_batch_gives_an_empty_table(spark, tmp_path):
     assert sv.read_status(spark, str(tmp_path)) is None
     sv.merge_batch(spark, str(tmp_path), reports(spark, []))
     assert state(spark, str(tmp_path)) == {}
+
+
+def test_latest_reports_are_shuffled_once(spark):
+    """The shuffle that brings a loan's reports together also brings those of a month together for writing."""
+    plan = sv.latest_reports(reports(spark, BATCHES[0]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(month" in plan
