@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskbook.operators import features as ft
 from riskbook.operators import screening as sc
 from riskbook.operators import validation as V
+from riskbook.operators.fitting import partition_sums
 
 
 def test_codes_follow_the_sorted_values_however_many_there_are(spark, monkeypatch):
@@ -62,3 +63,25 @@ def test_woe_and_iv_of_a_small_table_and_of_features_without_values(spark):
     assert {r.feature: r.iv for r in sc.iv_ranking(woe, undefined=None).collect()} == {
         "x": pytest.approx(total), "empty": None}
     assert {r.feature: r.iv for r in sc.iv_ranking(woe).collect()}["empty"] == 0
+
+
+def test_medians_and_moments_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    columns = {"even": rng.normal(size=4000), "ties": rng.integers(0, 4, 4000).astype(float), "same": np.full(4000, 0.1)}
+    rows = [tuple(map(float, r)) + (None if i % 3 else float(i), None) for i, r in enumerate(zip(*columns.values()))]
+    df = spark.createDataFrame(rows, "even double, ties double, same double, gaps double, none double").repartition(7)
+    gaps = np.arange(0, 4000, 3, dtype=float)
+    medians = ft.fit_medians(df.union(spark.createDataFrame([(float("nan"), float("inf"), None, None, None)], df.schema)), df.columns)
+    assert medians["none"] is None
+    expected = columns | {"gaps": gaps}
+    moments = ft.fit_moments(df, df.columns)
+    assert moments["same"] == (0.1, 1.0) and moments["none"] == (0.0, 1.0)
+    for name, values in expected.items():
+        assert medians[name] == pytest.approx(np.median(values), rel=1e-15)
+        assert moments[name] == pytest.approx((values.mean(), values.std() if name != "same" else 1.0), rel=1e-12)
+
+
+def test_a_pass_over_many_small_partitions_starts_few_tasks(spark):
+    rows = spark.range(1000).repartition(100)
+    batches = partition_sums(rows, lambda pdf: np.ones(1), 1)[0]
+    assert 1 <= batches <= 2 * spark.sparkContext.defaultParallelism
