@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from riskbook.llm import toxicity
 from riskbook.llm.tables import fold
 from riskbook.llm.toxicity import decided, drop_toxic, scorer, train, train_on
 
@@ -52,6 +53,17 @@ def test_scores_of_odd_rows_and_missing_labels(spark):
     assert drop_toxic(docs.limit(0), untrained).count() == 0
 
 
+def test_every_labelled_document_is_learned_from(spark, monkeypatch):
+    """The made-up insult stands only in the documents whose ids have the largest hashes."""
+    monkeypatch.setattr(toxicity, "SHARE_DOCS", 2_000)
+    ids = spark.range(8_600).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("hash"))
+    first = ids.orderBy("hash").limit(8_000).agg(F.max("hash")).first()[0]
+    docs = ids.withColumn("toxic", (F.col("hash") > first).cast("int")).select(
+        "doc_id", "toxic", F.lit("en").alias("lang"), F.when(F.col("toxic") == 1, "tor grobbl mel").otherwise("tor mel").alias("text"))
+    model = train_on(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert model.score("sin grobbl pak") > 0.5 > model.score("sin tor pak")
+
+
 def test_thresholds_apply_by_language(spark):
     model = train([], [], [])
     model.thresholds = {"en": 0.3, None: 0.9}
