@@ -58,6 +58,22 @@ def test_inputs_are_scaled_by_the_training_rows(spark):
     assert (r.x, r.same) == pytest.approx(((8 - 3) / pstdev([1, 2, 6]), 2.0))
 
 
+def test_wide_inputs_are_prepared_with_few_calls_to_spark(spark, monkeypatch):
+    names = [f"c{i}" for i in range(20)]
+    rows = spark.createDataFrame([(None, float("nan"), float("-inf"), *[2.0] * 17)], ", ".join(f"{c} double" for c in names))
+    prep = M.Prep(names, dict.fromkeys(names, 5.0), dict.fromkeys(names, (1.0, 2.0)))
+    model = M.LogitModel(names, 0.5, [0.1] * 20)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **kw: (calls.append(1), send(*args, **kw))[1])
+    scored = M.predict_probability(model, prep.apply(rows), names)
+    n_calls = len(calls)
+    r = scored.first()
+    assert [r[c] for c in names] == [2.0, 2.0, -0.5, *[0.5] * 17]
+    assert r.pd == pytest.approx(1 / (1 + exp(-0.5 - 0.1 * (3.5 + 8.5))))
+    assert n_calls < 100 * len(names)
+
+
 def test_lgd_scores_follow_the_coefficients(spark):
     prep = M.Prep(M.LGD_INPUTS, dict.fromkeys(M.LGD_INPUTS, 2.0))
     terms = ["intercept", *M.LGD_INPUTS, "log_phi"]
