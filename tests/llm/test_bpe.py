@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,5 +59,19 @@ def test_pipeline_returns_the_decoded_text_with_the_ids(spark, library):
         assert found[key].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_are_forgotten_when_a_task_ends(spark, library):
+    docs = spark.createDataFrame([(1, "two words")], "doc_id long, text string").coalesce(1)
+
+    def remembered(batches):
+        for batch in batches:
+            bpe = load(word_vocabulary())
+            yield pa.RecordBatch.from_pydict({"n": [len(bpe.remembered) + len(bpe.pieces)] * batch.num_rows})
+
+    # Both steps run in the same Python workers, one after the other.
+    for _ in range(2 * spark.sparkContext.defaultParallelism):
+        assert encode_documents(docs, word_vocabulary()).collect()[0].n_tokens == 2
+        assert docs.mapInArrow(remembered, "n long").collect()[0].n == 0
+
+
 def test_vocabulary_path_follows_the_environment():
     assert word_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
